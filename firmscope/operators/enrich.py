@@ -35,19 +35,12 @@ def event_summary(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame) -> Da
     several names carry the same id, that id keeps the newest of them, so ids stay unique.
     """
     rows = event_rows(raw, spec, master_ids)
-    ties = [c for c in tie_order(spec) if c != NAME]
-    order = F.struct(*recency_key(spec.time_column), *[F.col(c) for c in ties])
+    order = F.struct(*recency_key(spec.time_column), *[F.col(c) for c in tie_order(spec)])
     per_name = rows.groupBy(NAME).agg(
-        F.count(F.lit(1)).alias(spec.count_column),
-        F.min(F.struct(order.alias("o"), F.col(NAME).alias("n"))).alias("_best"),
-    )
-    per_name = per_name.select(
-        F.col("_best.o").alias("_order"),
-        F.col(NAME).alias("_name"),
-        F.col(spec.count_column),
+        F.count(F.lit(1)).alias(spec.count_column), F.min(order).alias("_order")
     )
     per_id = per_name.groupBy(F.col(f"_order.{ID}").alias(ID)).agg(
-        F.min(F.struct("_order", "_name", spec.count_column)).alias("_w")
+        F.min(F.struct("_order", spec.count_column)).alias("_w")
     )
     return per_id.select(
         ID,

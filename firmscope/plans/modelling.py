@@ -255,3 +255,13 @@ def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("company_score").alias("max_score"),
     )
 
+
+
+def score_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model, then score the master as a stream, each arriving batch on its own."""
+    from firmscope.streaming.jobs import score_stream
+
+    out = scratch_path(spark, "score-stream")
+    fit_and_save(spark, data_dir, f"{out}/state")
+    return score_stream(spark, data_dir, data_dir, f"{out}/state", f"{out}/scores", f"{out}/checkpoint",
+                        "company_registry.parquet")

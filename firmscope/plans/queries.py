@@ -507,3 +507,30 @@ def parse_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_labels(_registry(spark, data_dir).raw("score_labels"))
+
+
+# ---------------------------------------------------------------- streams over the registry folder
+
+
+def dedup_master_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the master, emit each distinct cleaned row once; the appended output table."""
+    from firmscope.streaming.jobs import dedup_master_stream as run
+
+    out = scratch_path(spark, "dedup-stream")
+    return run(spark, data_dir, f"{out}/rows", f"{out}/checkpoint", f"{REGISTRY.name}.parquet")
+
+
+def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream business changes; distinct rows counted per company name in a keyed table."""
+    from firmscope.streaming.jobs import event_counts_stream as run
+
+    out = scratch_path(spark, "counts-stream")
+    return run(spark, data_dir, f"{out}/counts", f"{out}/checkpoint", f"{BUSINESS_CHANGES.name}.parquet")
+
+
+def upsert_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the master; the newest row per company id merged into a keyed profile table."""
+    from firmscope.streaming.jobs import upsert_profiles_stream as run
+
+    out = scratch_path(spark, "profiles-stream")
+    return run(spark, data_dir, f"{out}/profiles", f"{out}/checkpoint", f"{REGISTRY.name}.parquet")

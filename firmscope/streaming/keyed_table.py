@@ -45,8 +45,7 @@ class KeyedSnapshotTable:
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Replace rows whose key occurs in ``updates`` with the update, keep the others, add new keys."""
         current = self.read(before=batch_id)
-        merged = updates if current is None else current.join(updates, self.key_cols, "left_anti").unionByName(
-            updates.select(*current.columns)
-        )
+        merged = updates if current is None else current.join(updates, self.key_cols, "left_anti").unionByName(updates)
+        merged = merged.select(*updates.columns)
         merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(self._commits)

@@ -408,38 +408,45 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(_distinct_rows(spark, data_dir), MASTER_TIME)
 
 
+def _stage_rows(table: str, counts: DataFrame) -> DataFrame:
+    """One aggregate row whose columns are stage counts, as ``(table_name, stage, n_rows)`` rows."""
+    pairs = [F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("n_rows")) for c in counts.columns]
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*pairs)))
+
+
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept after each cleaning stage per table, and how many collection times were filled."""
+    """Rows kept after each cleaning stage per table, and how many collection times were filled.
+
+    Every count is a lazy aggregation and all of them are unioned, so one action computes the whole audit and
+    the scans and shuffles of the tables run side by side.
+    """
     from firmscope.operators.clean import dedup_name_then_id as cascade, key_problem, restrict_to_ids
 
     reg = _registry(spark, data_dir)
-    rows: list[tuple[str, str, int]] = []
+    parts: list[DataFrame] = []
     for spec in COMPANY_TABLES:
         raw = reg.raw(spec.name).select(*spec.columns)
-        problem = key_problem()
-        tagged = raw.withColumn("_p", problem)
-        first = tagged.agg(
+        problem = F.col("_p")
+        parts.append(_stage_rows(spec.name, raw.withColumn("_p", key_problem()).agg(
             F.count(F.lit(1)).alias("raw"),
-            F.count(F.when(~F.col("_p").eqNullSafe("header_echo"), 1)).alias("header_dropped"),
-            F.count(F.when(F.col("_p").isNull(), 1)).alias("keys_required"),
-        ).first()
-        rows += [(spec.name, s, int(first[s])) for s in ("raw", "header_dropped", "keys_required")]
+            F.count(F.when(~problem.eqNullSafe("header_echo"), 1)).alias("header_dropped"),
+            F.count(F.when(problem.isNull(), 1)).alias("keys_required"),
+        )))
         kept = require_keys(drop_header_rows(raw))
         if spec is not REGISTRY:
             kept = restrict_to_ids(kept, reg.master_ids)
-            rows.append((spec.name, "restricted", kept.count()))
+            parts.append(_stage_rows(spec.name, kept.agg(F.count(F.lit(1)).alias("restricted"))))
         distinct = parse_time_column(kept, spec.time_column).distinct()
-        rows.append((spec.name, "distinct", distinct.count()))
+        parts.append(_stage_rows(spec.name, distinct.agg(F.count(F.lit(1)).alias("distinct"))))
         survivors = distinct
         if spec is REGISTRY or spec in ATTRIBUTES:
             survivors = cascade(distinct, spec)
-            rows.append((spec.name, "deduplicated", survivors.count()))
+            parts.append(_stage_rows(spec.name, survivors.agg(F.count(F.lit(1)).alias("deduplicated"))))
         t = F.col(spec.time_column)
-        filled = survivors.agg(
-            F.when(F.count(t) > 0, F.count(F.when(t.isNull(), 1))).otherwise(0).alias("n")
-        ).first()["n"]
-        rows.append((spec.name, "time_imputed", int(filled)))
-    return spark.createDataFrame(rows, "table_name string, stage string, n_rows bigint")
+        parts.append(_stage_rows(spec.name, survivors.agg(
+            F.when(F.count(t) > 0, F.count(F.when(t.isNull(), 1))).otherwise(0).alias("time_imputed")
+        )))
+    return _union(parts)
 
 
 def business_changes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

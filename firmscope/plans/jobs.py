@@ -60,8 +60,11 @@ class Registry:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """The cleaned master with all seven satellites folded on, one row per company."""
-        return assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES})
+        """The cleaned master with all seven satellites folded on, one row per company (checkpointed: the
+        feature table and scoring with saved lookups both start from it)."""
+        return assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES}).checkpoint(
+            eager=True
+        )
 
     @cached_property
     def features(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from firmscope import presets
 from firmscope.specs import (
     ATTRIBUTES,
+    CATALOG,
     COMPANY_TABLES,
     CONTACT,
     CUSTOMS_CREDIT,
@@ -530,7 +531,38 @@ def _build() -> dict[str, str]:
         "AS n_known_investees, coalesce(i.n_investors, 0) AS n_investors FROM m LEFT JOIN o ON m.chanle_id = o.chanle_id "
         "LEFT JOIN i ON m.chanle_id = i.chanle_id"
     )
+    q["stage_audit"] = " UNION ALL ".join(_stages(spec) for spec in COMPANY_TABLES)
+    q["ingest_registry_sources"] = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows, {len(spec.columns)} AS n_columns FROM {name}"
+        for name, spec in CATALOG.items()
+    )
     return q
 
 
+def _stages(spec: SourceSpec) -> str:
+    satellite = spec is not REGISTRY
+    header = f"SELECT * FROM {spec.name} WHERE company_name IS DISTINCT FROM 'company_name'"
+    parts = [
+        f"SELECT '{spec.name}' AS table_name, 'raw' AS stage, count(*) AS n_rows FROM {spec.name}",
+        f"SELECT '{spec.name}', 'header_dropped', count(*) FROM ({header})",
+        f"SELECT '{spec.name}', 'keys_required', count(*) FROM ({keyed(spec)})",
+    ]
+    if satellite:
+        parts.append(
+            f"SELECT '{spec.name}', 'restricted', count(*) FROM ({keyed(spec)}) WHERE chanle_id IN "
+            f"(SELECT chanle_id FROM ({CLEAN_MASTER}))"
+        )
+    parts.append(f"SELECT '{spec.name}', 'distinct', count(*) FROM ({distinct_rows(spec, satellite)})")
+    survivors = distinct_rows(spec, satellite)
+    if spec is REGISTRY or spec in ATTRIBUTES:
+        survivors = cascade(spec, satellite)
+        parts.append(f"SELECT '{spec.name}', 'deduplicated', count(*) FROM ({survivors})")
+    t = spec.time_column
+    parts.append(
+        f"SELECT '{spec.name}', 'time_imputed', CASE WHEN count({t}) > 0 THEN count(*) FILTER (WHERE {t} IS NULL) "
+        f"ELSE 0 END FROM ({survivors})"
+    )
+    return " UNION ALL ".join(parts)
+
+
 REFERENCE_SQL: dict[str, str] = _build()

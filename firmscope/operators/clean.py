@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,12 +144,13 @@ def clean_table(
 ) -> DataFrame:
     """Steps 1-7 on one keyed table (step 5 only with ``dedup``, step 6 only with ``fill_time``).
 
-    When the time is filled, the pre-fill rows are persisted so the mode and the output share one computation.
+    When the time is filled, the pre-fill rows are checkpointed to the shared checkpoint folder, so the mode and
+    the output share one computation, the lineage is cut, and the partitioning by id is kept.
     """
     out = prepare_rows(df, spec, restrict_ids)
     if dedup:
         out = dedup_name_then_id(out, spec)
     if fill_time:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out = out.checkpoint(eager=True)
         out = impute_time_mode(out, spec.time_column)
     return normalize_missing(out).select(*spec.columns)

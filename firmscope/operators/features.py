@@ -67,23 +67,28 @@ def exist_days(registration_text: str = "company_registration_time", at: str = M
     return age_days(repair_date(F.col(registration_text)), F.col(at))
 
 
-def build_features(profiles: DataFrame, industry: DataFrame, types: DataFrame, districts: DataFrame) -> DataFrame:
-    """One feature row per profile: coded states and grades, counts, age, lookup classes, band and flags."""
+def build_features(profiles: DataFrame, industry: DataFrame, types: DataFrame, districts: DataFrame,
+                   preset: str = "observed") -> DataFrame:
+    """One feature row per profile: coded states and grades, counts, age, lookup classes, band and flags.
+
+    ``preset`` selects the rule tables (``observed`` or ``corrected``, see ``firmscope.presets``).
+    """
+    rules = presets.preset(preset)
     p = normalize_missing(profiles, presets.PLACEHOLDER_TOKENS, exclude=(NAME,))
     p = lookup_industry_class(p, industry)
     p = lookup_district_class(p, districts)
     p = lookup_type_class(p, types)
     p = presence_flags(p)
     coded = {
-        "company_operat_state": code_operating_state(F.col("company_operat_state")),
+        "company_operat_state": code_operating_state(F.col("company_operat_state"), rules["operating_state"]),
         "business_level": code_customs_grade(F.col("business_level")),
-        "company_annual_report": code_annual_report(F.col("company_annual_report")),
+        "company_annual_report": code_annual_report(F.col("company_annual_report"), rules["annual_report"]),
         "company_cancellate_no": code_customs_status(F.col("company_cancellate_no")),
         "company_credit_level": code_credit_level(F.col("company_credit_level")),
         "execute_type": code_debtor_type(F.col("execute_type")),
         "execute_perform": code_debt_performance(F.col("execute_perform")),
         "exist_days": exist_days(),
-        "company_regis_capital_class": band_capital(F.col("company_regis_capital")),
+        "company_regis_capital_class": band_capital(F.col("company_regis_capital"), rules["capital_bands"]),
     }
     p = p.withColumns(coded)
     return p.select(ID, NAME, *FEATURES)

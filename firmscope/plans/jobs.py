@@ -2,8 +2,9 @@
 
 ``Registry`` reads each source once with its declared schema and memoises the expensive intermediate results
 (the cleaned master, the coded lookups, the assembled profiles and the feature table) for the jobs that share
-them. The cleaned master feeds the mode, seven semi-joins and the final fold, so it is checkpointed to the
-shared checkpoint folder: that cuts its lineage, keeps its partitioning by id, and survives lost executors.
+them. The cleaned master feeds the mode, seven semi-joins and the final fold, so its deduplicated rows are
+checkpointed to the shared checkpoint folder: that cuts the lineage, keeps the partitioning by id, and survives
+lost executors.
 """
 
 from __future__ import annotations
@@ -37,10 +38,18 @@ class Registry:
             self._raw[name] = read_source(self.spark, self.data_dir, CATALOG[name])
         return self._raw[name]
 
+    def validate(self, names=None) -> None:
+        """Read every named source's schema (all catalogued sources by default) and fail on a missing column.
+
+        Only file footers are read, so a job can check all its inputs before it starts any work.
+        """
+        for name in names or CATALOG:
+            self.raw(name)
+
     @cached_property
     def clean_master(self) -> DataFrame:
-        """One current row per company, id and name both unique (checkpointed)."""
-        return clean_table(self.raw(REGISTRY.name), REGISTRY).checkpoint(eager=True)
+        """One current row per company, id and name both unique (built on a checkpoint of the deduplicated rows)."""
+        return clean_table(self.raw(REGISTRY.name), REGISTRY)
 
     @cached_property
     def master_ids(self) -> DataFrame:

@@ -38,7 +38,7 @@ from firmscope.operators.labels import parse_labels, rejected_labels
 from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
 from firmscope.sources.sinks import write_scores
-from firmscope.specs import ID, NAME
+from firmscope.specs import COMPANY_TABLES, ID, NAME
 
 MIN_LABELLED_ROWS = 10
 FOLDS = 10
@@ -96,6 +96,7 @@ def train(spark: SparkSession, data_dir: str, out_dir: str, params: BoostingPara
           folds: int = FOLDS) -> TrainingReport:
     """Fit, evaluate and save the scoring model from the tables of ``data_dir``; outputs go under ``out_dir``."""
     reg = Registry(spark, data_dir)
+    reg.validate()
     split = _split(reg)
     rows = split.drop("split")
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -152,6 +153,7 @@ def score_registry(spark: SparkSession, data_dir: str, state_dir: str, table_pat
     """Score every cleaned company with the saved state; replace the score table and its CSV copy."""
     state = load_state(spark, state_dir)
     reg = reg or Registry(spark, data_dir)
+    reg.validate([s.name for s in COMPANY_TABLES])
     features = build_features(
         reg.profiles, state.lookups["industry"], state.lookups["company_type"], state.lookups["district"]
     )

@@ -38,6 +38,25 @@ def read_source(spark: SparkSession, data_dir: str, spec: SourceSpec | str, fmt:
     return raw.select([F.col(c).cast(declared[c]).alias(c) for c in spec.columns])
 
 
+def read_table(spark: SparkSession, table: str, spec: SourceSpec | str) -> DataFrame:
+    """Read a catalog (metastore) table and project it onto ``spec``'s declared schema."""
+    spec = CATALOG[spec] if isinstance(spec, str) else spec
+    try:
+        raw = spark.read.table(table)
+    except AnalysisException as exc:
+        raise SourceError(f"{spec.name}: cannot read table {table}: {exc}") from exc
+    missing = [c for c in spec.columns if c not in raw.columns]
+    if missing:
+        raise SourceError(f"{spec.name}: missing required columns {missing}")
+    declared = {f.name: f.dataType for f in spec.schema().fields}
+    return raw.select([F.col(c).cast(declared[c]).alias(c) for c in spec.columns])
+
+
+def read_label_text(spark: SparkSession, path: str) -> DataFrame:
+    """A UTF-8 label file (or folder of files) as one ``line`` row per text line."""
+    return spark.read.option("encoding", "UTF-8").text(path).withColumnRenamed("value", "line")
+
+
 def read_sources(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Read several sources (all catalogued ones by default), validating each before any job runs."""
     return {n: read_source(spark, data_dir, n) for n in (names or CATALOG)}

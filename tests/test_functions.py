@@ -151,3 +151,13 @@ def test_label_lines(spark, line, name, score, reason):
 
 def test_presence_and_padding(spark):
     assert apply(spark, ["a", " a", "a　", "", " ", None], fx.is_padded) == [False, True, True, False, True, None]
+
+
+def test_corrected_preset_vectors(spark):
+    rules = presets.preset("corrected")
+    assert apply(spark, ["超期未报送", "已报送"], lambda c: fx.code_annual_report(c, rules["annual_report"])) == [1, 4]
+    assert apply(spark, ["注册", "迁入", "注销", "迁出", "在业"],
+                 lambda c: fx.code_operating_state(c, rules["operating_state"])) == [0, 0, 3, 4, 5]
+    foreign = "有限责任公司（法人独资）（外商投资企业投资）"
+    assert apply(spark, [foreign], lambda c: fx.classify_company_type(c, rules["company_type"])) == [
+        "外商投资企业_有限责任公司"]

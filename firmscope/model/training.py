@@ -44,7 +44,7 @@ class BoostingParams:
     n_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = 1
 
     def estimator(self) -> GBTRegressor:

@@ -69,15 +69,10 @@ class Registry:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """The cleaned master with all seven satellites folded on, one row per company (checkpointed: the
-        feature table and scoring with saved lookups both start from it)."""
-        return assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES}).checkpoint(
-            eager=True
-        )
+        """The cleaned master with all seven satellites folded on, one row per company."""
+        return assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES})
 
     @cached_property
     def features(self) -> DataFrame:
-        """The feature row of every cleaned company (checkpointed: training and scoring both reuse it)."""
-        return build_features(self.profiles, self.industry_lookup, self.type_lookup, self.district_lookup).checkpoint(
-            eager=True
-        )
+        """The feature row of every cleaned company. Training checkpoints the labelled rows it derives from this."""
+        return build_features(self.profiles, self.industry_lookup, self.type_lookup, self.district_lookup)

@@ -11,13 +11,6 @@ from firmscope.operators.clean import drop_header_rows, key_problem, require_key
 from firmscope.specs import ID, NAME, SourceSpec
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _unpivot(df: DataFrame, table: str, columns: list[str], metrics: list[str]) -> DataFrame:
     """One aggregate row with ``<column>__<metric>`` fields, turned into one row per column."""
     rows = F.array(
@@ -38,7 +31,7 @@ def quality_profile(df: DataFrame, spec: SourceSpec) -> DataFrame:
         aggs += [
             F.sum(col.isNull().cast("long")).alias(f"{c}__n_null"),
             (F.sum((col == "").cast("long")) if text else F.lit(0)).alias(f"{c}__n_empty"),
-            (F.sum(col.isin(list(presets.ALL_NULL_TOKENS[1:])).cast("long")) if text else F.lit(0)).alias(
+            (F.sum(col.isin(list(presets.REPORTED_PLACEHOLDERS)).cast("long")) if text else F.lit(0)).alias(
                 f"{c}__n_placeholder"
             ),
             (F.sum(is_padded(col).cast("long")) if text else F.lit(0)).alias(f"{c}__n_padded"),

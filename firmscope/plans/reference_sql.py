@@ -295,7 +295,7 @@ def _quality(spec: SourceSpec) -> str:
             parts.append(
                 f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
                 f"count(*) - count({c}) AS n_null, count(*) FILTER (WHERE {c} = '') AS n_empty, "
-                f"count(*) FILTER (WHERE {c} IN ({_list(presets.ALL_NULL_TOKENS[1:])})) AS n_placeholder, "
+                f"count(*) FILTER (WHERE {c} IN ({_list(presets.REPORTED_PLACEHOLDERS)})) AS n_placeholder, "
                 f"count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^{WS}|{WS}$')) AS n_padded "
                 f"FROM {spec.name}"
             )

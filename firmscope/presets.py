@@ -14,8 +14,10 @@ from __future__ import annotations
 MISSING_TOKENS: tuple[str, ...] = ("", "暂无")
 # Whole-cell placeholders nulled after the joins: a dash, a mask and "not disclosed".
 PLACEHOLDER_TOKENS: tuple[str, ...] = ("-", "***", "未公开")
-# Both lists together, as used by presence flags and quality reports.
+# Both lists together, as used by presence flags.
 ALL_NULL_TOKENS: tuple[str, ...] = MISSING_TOKENS + PLACEHOLDER_TOKENS
+# Non-empty placeholders, counted apart from empty cells by the quality report.
+REPORTED_PLACEHOLDERS: tuple[str, ...] = ("暂无",) + PLACEHOLDER_TOKENS
 
 # A company name equal to its own column name marks a header row echoed into the data.
 HEADER_ECHO_NAME = "company_name"

@@ -541,3 +541,26 @@ def upsert_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = scratch_path(spark, "profiles-stream")
     return run(spark, data_dir, f"{out}/profiles", f"{out}/checkpoint", f"{REGISTRY.name}.parquet")
+
+
+def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per satellite, how many cleaned companies it covers (a current attribute row, or at least one event).
+
+    A coverage drop in one satellite between runs is the first sign of a broken extract, before any feature or
+    score moves.
+    """
+    reg = _registry(spark, data_dir)
+    n = reg.clean_master.count()
+    parts = []
+    for spec in SATELLITES:
+        if spec.kind == "attribute":
+            covered = attribute_latest(reg.raw(spec.name), spec, reg.master_ids)
+        else:
+            covered = event_summary(reg.raw(spec.name), spec, reg.master_ids)
+        parts.append(covered.agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("n_covered")))
+    return _union(parts).select(
+        "table_name",
+        "n_covered",
+        F.lit(n).cast("bigint").alias("n_companies"),
+        F.try_divide(F.col("n_covered").cast("double"), F.lit(float(n))).alias("share_covered"),
+    )

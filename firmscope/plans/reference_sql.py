@@ -531,6 +531,12 @@ def _build() -> dict[str, str]:
         "AS n_known_investees, coalesce(i.n_investors, 0) AS n_investors FROM m LEFT JOIN o ON m.chanle_id = o.chanle_id "
         "LEFT JOIN i ON m.chanle_id = i.chanle_id"
     )
+    q["satellite_coverage"] = " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, count(*) AS n_covered, (SELECT count(*) FROM ({CLEAN_MASTER})) AS "
+        f"n_companies, count(*) / (SELECT count(*) FROM ({CLEAN_MASTER}))::DOUBLE AS share_covered FROM "
+        f"({attribute_latest(s) if s.kind == 'attribute' else event_summary(s)})"
+        for s in SATELLITES
+    )
     q["stage_audit"] = " UNION ALL ".join(_stages(spec) for spec in COMPANY_TABLES)
     q["ingest_registry_sources"] = " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS n_rows, {len(spec.columns)} AS n_columns FROM {name}"

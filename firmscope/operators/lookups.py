@@ -22,13 +22,23 @@ def checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= row_limit else df
 
 
-def encode_category(df: DataFrame, label_col: str, class_col: str) -> DataFrame:
+def is_bounded(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows (reads at most ``row_limit + 1`` of them)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def encode_category(df: DataFrame, label_col: str, class_col: str, bounded: bool = False) -> DataFrame:
     """Add ``class_col`` numbering the distinct non-null ``label_col`` values 1..n in ascending order.
 
-    Only the distinct labels are ranked (a handful of categories), then joined back; null labels get null.
+    For a table known to be small (``bounded``) the rank is one window over its rows. Otherwise only the distinct
+    labels are ranked and joined back, so no step gathers the whole table into one task. Null labels get null.
     """
-    labels = df.where(F.col(label_col).isNotNull()).select(label_col).distinct()
-    coded = labels.withColumn(class_col, F.dense_rank().over(Window.orderBy(F.col(label_col))).cast("int"))
+    label = F.col(label_col)
+    if bounded:
+        rank = F.dense_rank().over(Window.orderBy(label.asc_nulls_last()))
+        return df.withColumn(class_col, F.when(label.isNotNull(), rank).cast("int"))
+    labels = df.where(label.isNotNull()).select(label_col).distinct()
+    coded = labels.withColumn(class_col, F.dense_rank().over(Window.orderBy(label)).cast("int"))
     return df.join(checked_broadcast(coded), on=label_col, how="left").select(*df.columns, class_col)
 
 
@@ -51,7 +61,7 @@ def coded_industry_lookup(economic_category: DataFrame) -> DataFrame:
             F.col("main_category").alias("_c3"),
         ],
     )
-    return encode_category(kept, "main_category", "category_class").select(
+    return encode_category(kept, "main_category", "category_class", is_bounded(economic_category)).select(
         "category_code", "category_name", "main_category", "category_class"
     )
 
@@ -64,7 +74,7 @@ def coded_company_type_lookup(company_type_standard: DataFrame) -> DataFrame:
         "company_type_name",
         [F.col("company_main_type_name").isNull().alias("_c0"), F.col("company_main_type_name").alias("_c1")],
     )
-    return encode_category(kept, "company_main_type_name", "type_class").select(
+    return encode_category(kept, "company_main_type_name", "type_class", is_bounded(company_type_standard)).select(
         "company_type_name", "company_main_type_name", "type_class"
     )
 
@@ -76,7 +86,7 @@ def coded_district_lookup(district_codes: DataFrame) -> DataFrame:
     its smallest symbol (smaller name on ties, nulls last), which is the prefecture row when one is listed.
     """
     rows = district_codes.distinct().where(F.col("district_symbol").isNotNull() | F.col("district_name").isNotNull())
-    coded = encode_category(rows, "district_name", "district_class").withColumn(
+    coded = encode_category(rows, "district_name", "district_class", is_bounded(district_codes)).withColumn(
         "prefix", district_prefix(F.col("district_symbol"))
     )
     kept = _first_by(

@@ -25,9 +25,12 @@ from firmscope.specs import CATALOG, ID, REGISTRY, SATELLITES
 class Registry:
     """The registry tables of ``data_dir`` and the intermediate results derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_profiles: bool = False):
+        """``reuse_profiles`` checkpoints the assembled profiles once, for jobs that read them more than once
+        (training and then scoring); one-pass jobs leave them lazy."""
         self.spark = spark
         self.data_dir = data_dir
+        self.reuse_profiles = reuse_profiles
         ensure_conf(spark)
         checkpoint_root(spark)
         self._raw: dict[str, DataFrame] = {}
@@ -70,7 +73,8 @@ class Registry:
     @cached_property
     def profiles(self) -> DataFrame:
         """The cleaned master with all seven satellites folded on, one row per company."""
-        return assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES})
+        profiles = assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES})
+        return profiles.checkpoint(eager=True) if self.reuse_profiles else profiles
 
     @cached_property
     def features(self) -> DataFrame:

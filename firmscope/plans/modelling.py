@@ -228,7 +228,7 @@ def train_company_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every company from the in-memory state and from the state saved and read back."""
     state_dir = scratch_path(spark, "state")
-    reg = Registry(spark, data_dir)
+    reg = Registry(spark, data_dir, reuse_profiles=True)
     state = fit_and_save(spark, data_dir, state_dir, reg=reg)
     reloaded = load_state(spark, state_dir)
     features = reg.features
@@ -240,14 +240,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_companies(spark: SparkSession, data_dir: str, reg: Registry | None = None) -> DataFrame:
     """Fit and save a model as the training entry point does, then run the batch scoring entry point on it."""
     out = scratch_path(spark, "scoring")
-    reg = reg or Registry(spark, data_dir)
+    reg = reg or Registry(spark, data_dir, reuse_profiles=True)
     fit_and_save(spark, data_dir, f"{out}/state", reg=reg)
     return score_registry(spark, data_dir, f"{out}/state", f"{out}/company_name_score",
                           f"{out}/company_name_score_csv", reg=reg)
 
 
 def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    reg = Registry(spark, data_dir)
+    reg = Registry(spark, data_dir, reuse_profiles=True)
     scores = score_companies(spark, data_dir, reg)
     features = reg.features.select(NAME, "district_class")
     return scores.join(features, NAME).groupBy("district_class").agg(

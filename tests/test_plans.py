@@ -42,7 +42,8 @@ def test_lookups_are_broadcast(spark, sf_dir):
     try:
         from firmscope.operators.features import build_features
 
-        plan = plan_of(build_features(reg.profiles, reg.industry_lookup, reg.type_lookup, reg.district_lookup))
+        profiles = reg.profiles.checkpoint(eager=True)  # leave only the lookup joins in the plan
+        plan = plan_of(build_features(profiles, reg.industry_lookup, reg.type_lookup, reg.district_lookup))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") >= 3

@@ -38,6 +38,7 @@ from firmscope.operators.labels import parse_labels, rejected_labels
 from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
 from firmscope.sources.sinks import write_scores
+from firmscope.streaming import jobs as stream_jobs
 from firmscope.specs import COMPANY_TABLES, ID, NAME
 
 MIN_LABELLED_ROWS = 10
@@ -261,9 +262,8 @@ def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then score the master as a stream, each arriving batch on its own."""
-    from firmscope.streaming.jobs import score_stream
-
     out = scratch_path(spark, "score-stream")
     fit_and_save(spark, data_dir, f"{out}/state")
-    return score_stream(spark, data_dir, data_dir, f"{out}/state", f"{out}/scores", f"{out}/checkpoint",
-                        "company_registry.parquet")
+    return stream_jobs.score_stream(
+        spark, data_dir, data_dir, f"{out}/state", f"{out}/scores", f"{out}/checkpoint", "company_registry.parquet"
+    )

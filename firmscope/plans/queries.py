@@ -30,11 +30,13 @@ from firmscope.operators.clean import (
     clean_table,
     dedup_name_then_id as dedup_cascade,
     drop_header_rows,
+    key_problem,
     latest_per_name,
     normalize_missing,
     parse_time_column,
     prepare_rows,
     require_keys,
+    restrict_to_ids,
 )
 from firmscope.operators.enrich import attribute_latest, event_counts, event_summary
 from firmscope.operators.features import exist_days, presence_flags
@@ -52,6 +54,7 @@ from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
 from firmscope.sources.registry import land_sources
 from firmscope.sources.sinks import write_quarantine
+from firmscope.streaming import jobs as stream_jobs
 from firmscope.specs import (
     ATTRIBUTES,
     COMPANY_TABLES,
@@ -420,8 +423,6 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Every count is a lazy aggregation and all of them are unioned, so one action computes the whole audit and
     the scans and shuffles of the tables run side by side.
     """
-    from firmscope.operators.clean import dedup_name_then_id as cascade, key_problem, restrict_to_ids
-
     reg = _registry(spark, data_dir)
     parts: list[DataFrame] = []
     for spec in COMPANY_TABLES:
@@ -440,7 +441,7 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(_stage_rows(spec.name, distinct.agg(F.count(F.lit(1)).alias("distinct"))))
         survivors = distinct
         if spec is REGISTRY or spec in ATTRIBUTES:
-            survivors = cascade(distinct, spec)
+            survivors = dedup_cascade(distinct, spec)
             parts.append(_stage_rows(spec.name, survivors.agg(F.count(F.lit(1)).alias("deduplicated"))))
         t = F.col(spec.time_column)
         parts.append(_stage_rows(spec.name, survivors.agg(
@@ -521,26 +522,26 @@ def reject_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_master_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the master, emit each distinct cleaned row once; the appended output table."""
-    from firmscope.streaming.jobs import dedup_master_stream as run
-
     out = scratch_path(spark, "dedup-stream")
-    return run(spark, data_dir, f"{out}/rows", f"{out}/checkpoint", f"{REGISTRY.name}.parquet")
+    return stream_jobs.dedup_master_stream(
+        spark, data_dir, f"{out}/rows", f"{out}/checkpoint", f"{REGISTRY.name}.parquet"
+    )
 
 
 def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream business changes; distinct rows counted per company name in a keyed table."""
-    from firmscope.streaming.jobs import event_counts_stream as run
-
     out = scratch_path(spark, "counts-stream")
-    return run(spark, data_dir, f"{out}/counts", f"{out}/checkpoint", f"{BUSINESS_CHANGES.name}.parquet")
+    return stream_jobs.event_counts_stream(
+        spark, data_dir, f"{out}/counts", f"{out}/checkpoint", f"{BUSINESS_CHANGES.name}.parquet"
+    )
 
 
 def upsert_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the master; the newest row per company id merged into a keyed profile table."""
-    from firmscope.streaming.jobs import upsert_profiles_stream as run
-
     out = scratch_path(spark, "profiles-stream")
-    return run(spark, data_dir, f"{out}/profiles", f"{out}/checkpoint", f"{REGISTRY.name}.parquet")
+    return stream_jobs.upsert_profiles_stream(
+        spark, data_dir, f"{out}/profiles", f"{out}/checkpoint", f"{REGISTRY.name}.parquet"
+    )
 
 
 def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def bucket_directory(entries: DataFrame, capacity: int, bits: int) -> DataFrame:
         .select("depth", "bucket")
     )
     return (
-        levels.join(fits, ["depth", "bucket"])
+        levels.join(F.broadcast(fits), ["depth", "bucket"])  # at most 2 ** (bits + 1) short rows
         .groupBy("cell")
         .agg(F.min(F.struct("depth", "bucket")).alias("b"))
         .select("cell", "b.depth", "b.bucket")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.llm import content_archive, exact_dedup, mixing, quality_rules, secret_ledger
-from firmscope.llm.common import read_table, stored
+from firmscope.llm.common import read_table, stored, text_of
+from firmscope.llm.piece_codec import PieceCodec, piece_digests
+from firmscope.llm.quality_model import QualityModel, fit_quality_model, held_out
+from firmscope.llm.token_counts import TokenCounter, count_tokens
 from firmscope.session import scratch_path
 
 
@@ -66,3 +71,38 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_archive.read_archive(spark, path).select(
         F.col("id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def corpus_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality model of a corpus, learnt from the labelled documents outside the held-out third."""
+    good = quality_rules.good_documents(labels).where(~held_out("doc_id"))
+    rows = docs.select("doc_id", "text").join(good, "doc_id")
+    return fit_quality_model(rows.select(F.col("doc_id").alias("id"), "text", "good"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: the probability that its text is good, and whether the model was kept from learning it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = corpus_quality_model(docs, read_table(spark, data_dir, "labels"))
+    return model.score(docs).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its number of pieces, and digests of their ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_digests(docs, PieceCodec.load(tokenizer_file("piece_bpe_32k.model"))).drop("text")
+
+
+def token_lengths(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """For every document: its bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", text_of("text").alias("text"))
+    counted = count_tokens(docs, TokenCounter.load(tokenizer_file("byte_bpe_50k.json")))
+    return counted.select(
+        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"))

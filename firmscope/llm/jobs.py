@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firmscope.llm import content_archive, exact_dedup, mixing, quality_rules, secret_ledger
 from firmscope.llm.common import read_table, stored, text_of
+from firmscope.llm.main_text import extract_main_text, fit_block_field, labelled_pages
+from firmscope.llm.near_dedup import near_duplicate_classes
 from firmscope.llm.piece_codec import PieceCodec, piece_digests
 from firmscope.llm.quality_model import QualityModel, fit_quality_model, held_out
 from firmscope.llm.token_counts import TokenCounter, count_tokens
@@ -106,3 +108,17 @@ def token_lengths(spark: SparkSession, data_dir: str, limit: int = 1024) -> Data
     return counted.select(
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its class of near-duplicate texts, and whether it represents the class."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, scratch_path(spark, "near-duplicates")).select(
+        "doc_id", "class_id", "class_size", "kept")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page: its main text, without menus, notices, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages, fit_block_field(list(labelled_pages())))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

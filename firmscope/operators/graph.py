@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from firmscope.specs import ID, NAME
 
-MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct ``(u, v)`` with ``u < v``; self-loops dropped."""
@@ -41,22 +39,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved.unionByName(mins.select("u", F.col("m").alias("v"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node on an edge: ``(node, component)`` with the component's smallest node id.
 
     ``edges`` has columns ``u`` and ``v``. Rounds repeat until one round leaves the edge set unchanged.
     """
     current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         unchanged = (
             nxt.count() == current.count() and nxt.join(current, ["u", "v"], "left_anti").limit(1).count() == 0
         )
         current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest node.
     leaves = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))

@@ -1,7 +1,7 @@
 """A keyed table that streaming micro-batches merge into, kept as versioned parquet snapshots.
 
-Each merge writes a complete new snapshot under ``version=<batch id>`` and then records the version in a small
-commit table. Readers take the newest committed version. A batch that is retried after a failure recomputes its
+Each merge writes a complete new snapshot under the next version number and then records it with its stream and
+batch in a small commit table. Readers take the newest committed version. A batch that is retried after a failure recomputes its
 snapshot from the newest version committed before it and overwrites its own folder, so retries and restarts
 neither lose nor double rows. Without a transactional table format this is the plain-parquet form of a MERGE.
 """
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT_SCHEMA = "version bigint, writer string, batch_id bigint"
+
+
 class KeyedSnapshotTable:
     def __init__(self, spark: SparkSession, path: str, key_cols: Sequence[str]):
         self.spark = spark
@@ -42,10 +45,25 @@ class KeyedSnapshotTable:
             return None
         return self.spark.read.parquet(f"{self.path}/version={version}")
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace rows whose key occurs in ``updates`` with the update, keep the others, add new keys."""
-        current = self.read(before=batch_id)
+    def merge(self, updates: DataFrame, batch_id: int, writer: str = "") -> None:
+        """Replace rows whose key occurs in ``updates`` with the update, keep the others, add new keys.
+
+        ``writer`` names the stream, by its checkpoint folder: batch ids begin again at 0 in a new one.
+        """
+        version = self._version_of(writer, batch_id)
+        current = self.read(before=version)
         merged = updates if current is None else current.join(updates, self.key_cols, "left_anti").unionByName(updates)
         merged = merged.select(*updates.columns)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(self._commits)
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        commit = self.spark.createDataFrame([(version, writer, batch_id)], COMMIT_SCHEMA)
+        commit.write.mode("append").parquet(self._commits)
+
+    def _version_of(self, writer: str, batch_id: int) -> int:
+        """The version that a batch wrote before, if it is a retry, else the next one."""
+        latest = self._latest_version()
+        if latest is None:
+            return 0
+        same = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
+        own = commits.where(same).agg(F.max("version")).first()[0]
+        return latest + 1 if own is None else int(own)

@@ -15,6 +15,7 @@ from firmscope.plans import modelling
 from firmscope.plans.reference_sql import order_by, ts
 from firmscope.specs import BUSINESS_CHANGES, REGISTRY
 from firmscope.streaming import jobs
+from firmscope.streaming.keyed_table import KeyedSnapshotTable
 from tests.conftest import rows_of_spark
 
 
@@ -94,3 +95,25 @@ def test_score_stream_matches_batch_scoring_and_restarts_cleanly(spark, small_di
     assert rows_of_spark(streamed.drop("batch_id")) == rows_of_spark(batch)
     again = jobs.score_stream(spark, str(source), small_dir, state, out, ckpt)
     assert again.count() == streamed.count()
+
+
+def test_table_stored_as_a_folder_of_part_files(spark, small_dir, source, tmp_path):
+    src = spark.read.parquet(f"{small_dir}/company_registry.parquet")
+    src.repartition(3).write.parquet(str(source / "company_registry.parquet"))
+    result = jobs.dedup_master_stream(spark, str(source), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert rows_of_spark(result) == rows_of_spark(prepare_rows(src, REGISTRY))
+
+
+def test_stream_without_files_is_an_error(spark, source):
+    with pytest.raises(FileNotFoundError):
+        jobs.read_stream(spark, str(source), REGISTRY)
+
+
+def test_keyed_table_goes_on_under_a_new_checkpoint(spark, tmp_path):
+    table = KeyedSnapshotTable(spark, str(tmp_path / "t"), ["k"])
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v int")
+    table.merge(rows((1, 1), (2, 1)), 0, "first")
+    table.merge(rows((2, 2)), 1, "first")
+    table.merge(rows((3, 3)), 0, "second")
+    table.merge(rows((3, 4)), 0, "second")  # a retry replaces what the batch wrote
+    assert {tuple(r) for r in table.read().collect()} == {(1, 1), (2, 2), (3, 4)}

@@ -9,7 +9,8 @@ later than every slot's earliest, so most shingles cost a single draw.
 Signatures are cut into bands, and texts that share a band are candidates. In small bands all
 are compared; in large ones a member of each class formed so far is compared with two of the band's, in rounds that end
 when no link is added, so the work grows with a band's size and not with its square. Every candidate is verified on the
-whole texts. At similarity 0.8 a pair shares a band with a probability above 0.9999, and eight of them on average.
+whole texts. At similarity 0.8 a pair shares a band with a probability above 0.9999, and eight of them on average. In
+large bands a link between two classes can still be missed if no round draws the texts that have it.
 
 Defined results: a null text is the empty text. Texts of the same words are copies whatever their spacing; a text of
 fewer than five words is one shingle, so only copies of it match, and texts without words are copies of each other. The

@@ -6,11 +6,16 @@ texts form classes. A signature comes from Poisson processes: each shingle has o
 is the same for two texts with a probability equal to their similarity. A text stops drawing points once they come
 later than every slot's earliest, so most shingles cost a single draw.
 
-Signatures are cut into bands, and texts that share a band are candidates. In small bands all
-are compared; in large ones a member of each class formed so far is compared with two of the band's, in rounds that end
-when no link is added, so the work grows with a band's size and not with its square. Every candidate is verified on the
-whole texts. At similarity 0.8 a pair shares a band with a probability above 0.9999, and eight of them on average. In
-large bands a link between two classes can still be missed if no round draws the texts that have it.
+Signatures are cut into bands, and texts that share a band are candidates. At similarity 0.8 a pair shares a band with a
+probability above 0.9999, and eight of them on average. Candidates are compared on their whole multisets: in
+small bands pair by pair, in larger ones block by block, as products of matrices, of which only links leave the task.
+Bands of over ``DENSE_BAND`` texts are first split, without losing a link:
+
+- A centre is formed from the shingles that most texts of the band have. Each text is described by how it differs from it.
+- The sizes of their differences alone bound the overlap of two texts from below. All texts whose bound suffices for a link
+  with the text nearest to the centre are linked to it, and so with each other.
+- Two texts of any other link must share differences, and enough of them that one is among the first of both in a common
+  order. They meet under that difference, in groups that are split in the same way until none is so large.
 
 Defined results: a null text is the empty text. Texts of the same words are copies whatever their spacing; a text of
 fewer than five words is one shingle, so only copies of it match, and texts without words are copies of each other. The
@@ -37,6 +42,10 @@ BANDS, BAND_ROWS = 24, 5
 SLOTS = BANDS * BAND_ROWS
 #: Members of a band up to which all of them are compared with each other.
 SMALL_BAND = 16
+#: Members of a band up to which blocks of them are compared, and the members of a block.
+DENSE_BAND, BLOCK = 8192, 512
+#: Members of a larger group, on average, from which its centre is formed. Which links are found does not depend on it.
+CENTRE_MEMBERS = 64
 #: Words handled at once inside a task.
 CHUNK_WORDS = 400_000
 U = np.uint64
@@ -173,34 +182,118 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("u"), F.greatest(one, other).alias("v")).distinct()
 
 
-def _linked_classes(shared: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """``(node, component)`` of the texts that have links, from ``shared``: ``(key, node, n)`` of bands with company.
+def block_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links ``(u, v)`` that join the similar texts of a block: each text with the first one of its class."""
+    sizes = rows["elements"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    _, column, count = np.unique(np.concatenate(rows["elements"].tolist()), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(rows), len(rows)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        part = slice(*np.searchsorted(column, [low, low + 2048]))
+        has = np.zeros((len(rows), 2048), np.float32)
+        has[owner[part], column[part] - low] = 1
+        both += has @ has.T
+    both = both.astype(float)
+    similar = both / (sizes[:, None] + sizes[None] - both) >= SIMILARITY
+    np.fill_diagonal(similar, True)
+    label, before = np.arange(len(rows)), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(similar, label[None], len(rows)).min(axis=1)
+    node = rows["node"].to_numpy()
+    return pd.DataFrame({"u": node[label], "v": node})[label != np.arange(len(rows))]
+
+
+def _dense_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links within groups of ``(key, node, n)``: every two blocks of a group meet in one task."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = groups.select("key", "node", blocks.alias("blocks"), F.pmod(F.hash("node"), blocks).alias("own"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(
+        "blocks = 1 or own != other")
+    return (
+        met.select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(texts, "node").groupBy("key", "i", "j")
+        .applyInPandas(block_links, "u binary, v binary")
+    )
+
+
+def _centres(described: DataFrame, turn: int) -> DataFrame:
+    """Per group the shingles that most texts have (``centre``) and those that neither nearly all nor few have."""
+    drawn = F.least(F.col("n"), F.lit(CENTRE_MEMBERS))
+    draw = F.pmod(F.xxhash64(F.lit(turn), "key", "node"), F.lit(1 << 30)) * F.col("n") < F.lit(1 << 30) * drawn
+    counts = described.where(draw).select("key", drawn.alias("drawn"), F.explode("elements").alias("element")).groupBy(
+        "key", "drawn", "element").agg(F.count(F.lit(1)).alias("c")).where("16 * c >= drawn")
+    return counts.groupBy("key").agg(
+        F.collect_list(F.when(F.expr("2 * c > drawn"), F.col("element"))).alias("centre"),
+        F.collect_list(F.when(F.expr("16 * c <= 15 * drawn"), F.col("element"))).alias("varied"))
+
 
-    Small bands are compared pair by pair. In larger ones, each round draws a member of every class that the band holds
-    and compares them with two of them; rounds go on until one adds no link. At first every text is its own class.
+def _nearest_links(large: DataFrame, texts: DataFrame, path: str, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Links of the texts near their group's centre, and ``(key, node, anchor)`` under which other links must meet.
+
+    With ``t`` for the similarity and ``q = t / (1 + t)``, texts x and y are linked if they share ``q * (|x| + |y|)``
+    elements. They share the centre less what either lacks, and the differences they have in common. So a text's
+    ``reach``, what it lacks plus ``q`` times its size, says how many common differences a link takes:
+    ``reach(x) + reach(y) - |centre|``. No reach is below ``q * |centre|``.
     """
-    small = shared.where(F.col("n") <= SMALL_BAND)
-    both = small.alias("x").join(small.alias("y"), "key").where("x.node < y.node")
-    links = stored(_similar(_pairs(both, "x.node", "y.node"), texts), f"{path}/links")
-    classes = connected_components(links)
-    large = shared.where(F.col("n") > SMALL_BAND)
+    q = SIMILARITY / (1 + SIMILARITY)
+    described = large.join(texts, "node")
+    lacking, extra = F.array_except("centre", "elements"), F.array_except("elements", "centre")
+    placed = (
+        described.join(_centres(described, turn), "key")
+        .select("key", "node", "anchor", F.size("centre").alias("width"), "varied",
+                (F.size(lacking) + q * F.size("elements")).alias("reach"), F.concat(lacking, extra).alias("apart"))
+        .withColumn("common", F.greatest(F.lit(1), F.ceil(F.expr(f"reach - {1 - q} * width - 1e-6"))))
+        .withColumn("apart", F.concat(F.array_sort(F.array_except("apart", "varied")),
+                                      F.array_sort(F.array_intersect("apart", "varied"))))
+        .select("key", "node", "anchor", "width", "reach",
+                F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.size("apart") - F.col("common") + 1).cast("int"))
+                .alias("first"))
+    )
+    placed = stored(placed, f"{path}/placed-{turn}")
+    nearest = placed.groupBy("key").agg(F.min(F.struct("reach", "node")).alias("nearest"))
+    near = F.expr("reach + nearest.reach <= width")
+    placed = placed.join(nearest, "key").withColumn("near", near)
+    links = _pairs(placed.where("near and node != nearest.node"), "node", "nearest.node")
+    anchor = F.when(F.col("near"), F.col("nearest.node")).otherwise(F.col("anchor")).alias("anchor")
+    return links, placed.select(F.col("key").alias("group"), "node", anchor, F.explode("first").alias("element")).select(
+        F.xxhash64("group", "element").alias("key"), "node", "anchor")
+
+
+def _with_company(entries: DataFrame) -> DataFrame:
+    """``(key, node, anchor, n)`` of the groups whose texts are not all linked to one anchor already."""
+    groups = entries.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("anchor").alias("low"), F.max("anchor").alias("high"))
+    return entries.join(groups.where("low != high").select("key", "n"), "key")
+
+
+def _links(shared: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """Links ``(u, v)`` that join all similar texts, from ``shared``: ``(key, node, n, leader)`` of bands with company."""
+    own = F.col("node").alias("anchor")
+    # Large bands with the same smallest member hold much the same texts, so they are searched as one group.
+    merged = shared.where(F.col("n") > SMALL_BAND).select(F.xxhash64("leader").alias("key"), "node", own).distinct()
+    groups = stored(shared.where(F.col("n") <= SMALL_BAND).select("key", "node", own, "n").unionByName(
+        _with_company(merged)), f"{path}/groups-0")
+    links = None
     for turn in itertools.count():
-        placed = large.join(classes, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-        placed = placed.join(mixed.select("key"), "key")
-        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "key", "node").alias("draw"), "node"))
-        members = stored(placed.groupBy("key", "component").agg(drawn.alias("m")).select("key", "m.*"),
-                         f"{path}/drawn-{turn}")
-        leader = F.struct("draw", "node")
-        leaders = members.groupBy("key").agg(F.array(F.min(leader), F.max(leader)).alias("both")).select(
-            "key", F.explode("both").alias("leader"))
-        led = members.join(leaders, "key").where(F.col("node") != F.col("leader.node"))
-        found = stored(_similar(_pairs(led, "node", "leader.node"), texts), f"{path}/links-{turn}")
-        if found.isEmpty():
-            return classes
-        joined = classes.select(F.col("component").alias("u"), F.col("node").alias("v"))
-        classes = connected_components(joined.unionByName(found))
+        small = groups.where(F.col("n") <= SMALL_BAND)
+        both = small.alias("x").join(small.alias("y"), "key").where("x.node < y.node and x.anchor != y.anchor")
+        found = _similar(_pairs(both, "x.node", "y.node"), texts)
+        dense = groups.where(F.col("n").between(SMALL_BAND + 1, DENSE_BAND))
+        found = found.unionByName(_dense_links(dense, texts))
+        large = groups.where(F.col("n") > DENSE_BAND)
+        last = large.isEmpty()
+        if not last:
+            near, entries = _nearest_links(large, texts, path, turn)
+            found = found.unionByName(near)
+            groups = stored(_with_company(entries), f"{path}/groups-{turn + 1}")
+        found = stored(found, f"{path}/links-{turn}")
+        links = found if links is None else links.unionByName(found)
+        if last:
+            return links
 
 
 def near_duplicate_classes(
@@ -217,7 +310,7 @@ def near_duplicate_classes(
         f"{path}/signatures")
     entries = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("key"))
 
-    bands = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    bands = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader"))
     shared = stored(entries.join(bands.where("n > 1"), "key"), f"{path}/shared-bands")
 
     wanted = shared.select("node").distinct()
@@ -230,7 +323,7 @@ def near_duplicate_classes(
         .select("node", _elements(_word_hashes(F.col("body"))).alias("elements")),
         f"{path}/candidate-texts")
 
-    classes = _linked_classes(shared, texts, path)
+    classes = connected_components(_links(shared, texts, path))
     members = signed.select("id", "node").join(classes, "node", "left").select(
         "id", "node", F.coalesce("component", "node").alias("component"))
     members = stored(members, f"{path}/members")

@@ -49,7 +49,11 @@ def test_decoding_any_ids():
         assert codec.decode(ids) == library.decode(ids)
 
 
-def test_near_duplicates_equal_brute_force(spark, corpus, passages):
+@pytest.mark.parametrize("dense_band, block", [(8192, 512), (60, 16), (17, 16)])
+def test_near_duplicates_equal_brute_force(spark, corpus, passages, monkeypatch, dense_band, block):
+    """Large bands are compared in blocks, or first split; the classes are the same."""
+    monkeypatch.setattr(near_dedup, "DENSE_BAND", dense_band)
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     texts = [None, "", " \n", "one two", "one  two", "one two three", passages(1, 3_000)]
     r = random.Random(2)
     for seed in range(12):
@@ -61,6 +65,12 @@ def test_near_duplicates_equal_brute_force(spark, corpus, passages):
             texts.append(" ".join(words))
     base = passages(99, 200).split()
     texts += [" ".join(base[:k] + [f"own{k}"] + base[k:]) for k in range(60)]
+    base = passages(98, 100).split()
+    for _ in range(80):  # a family around the threshold, in which some texts have few links
+        words = list(base)
+        for k in r.sample(range(100), r.randint(1, 4)):
+            words[k] = f"edit{r.randrange(3)}"
+        texts.append(" ".join(words))
     bags = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", t or "")

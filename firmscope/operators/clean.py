@@ -60,19 +60,19 @@ def recency_key(time_col: str) -> list[Column]:
     return [t.isNull().alias("_t_null"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), t)).alias("_t_neg")]
 
 
-def newest_per_key(df: DataFrame, key: str, time_col: str, tie_cols: Sequence[str]) -> DataFrame:
-    """One row per ``key``: latest time (nulls last), ties broken by ``tie_cols`` ascending, nulls first.
+def newest_per_key(df: DataFrame, key: str | Sequence[str], time_col: str, tie_cols: Sequence[str]) -> DataFrame:
+    """One row per ``key`` (a column or several): latest time (nulls last), ties broken by ``tie_cols`` ascending, nulls first.
 
     ``tie_cols`` must, together with ``key`` and the time, cover every column, so the order is total. The result
     stays hash-partitioned on ``key``, so a following join or aggregation on it needs no new shuffle.
     """
-    columns = df.columns
-    ties = [c for c in tie_cols if c != key]
-    payload = [c for c in columns if c not in ties and c not in (key, time_col)]
+    columns, keys = df.columns, [key] if isinstance(key, str) else list(key)
+    ties = [c for c in tie_cols if c not in keys]
+    payload = [c for c in columns if c not in ties and c not in (*keys, time_col)]
     order = F.struct(*recency_key(time_col), *[F.col(c) for c in ties], *[F.col(c) for c in payload],
                      F.col(time_col))
-    best = df.groupBy(key).agg(F.min(order).alias("_best"))
-    return best.select([F.col(c) if c == key else F.col(f"_best.{c}").alias(c) for c in columns])
+    best = df.groupBy(*keys).agg(F.min(order).alias("_best"))
+    return best.select([F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 def tie_order(spec: SourceSpec) -> list[str]:
@@ -123,11 +123,10 @@ def normalize_missing(df: DataFrame, tokens: Sequence[str] = presets.MISSING_TOK
 
 
 def prepare_rows(df: DataFrame, spec: SourceSpec, restrict_ids: DataFrame | None = None) -> DataFrame:
-    """Steps 1-4: header echoes and bad keys dropped, optional restriction to known ids, time parsed, distinct."""
+    """Steps 1-4: header echoes and bad keys dropped, time parsed, distinct, optional restriction to known ids."""
     out = require_keys(drop_header_rows(df.select(*spec.columns)))
-    if restrict_ids is not None:
-        out = restrict_to_ids(out, restrict_ids)
-    return parse_time_column(out, spec.time_column).distinct()
+    out = parse_time_column(out, spec.time_column).distinct()
+    return out if restrict_ids is None else restrict_to_ids(out, restrict_ids)
 
 
 def restrict_to_ids(df: DataFrame, ids: DataFrame, id_col: str = ID) -> DataFrame:
@@ -144,10 +143,17 @@ def clean_table(
 ) -> DataFrame:
     """Steps 1-7 on one keyed table (step 5 only with ``dedup``, step 6 only with ``fill_time``).
 
+    With both ``dedup`` and ``restrict_ids``, rows are first reduced to the newest per name and id, so the rows of an id
+    with a large share of the table do not meet in one task of the restricting join.
+
     When the time is filled, the pre-fill rows are checkpointed to the shared checkpoint folder, so the mode and
-    the output share one computation, the lineage is cut, and the partitioning by id is kept.
+    the output share one computation and the lineage is cut.
     """
-    out = prepare_rows(df, spec, restrict_ids)
+    if dedup and restrict_ids is not None:
+        out = newest_per_key(prepare_rows(df, spec), (NAME, ID), spec.time_column, tie_order(spec))
+        out = restrict_to_ids(out, restrict_ids)
+    else:
+        out = prepare_rows(df, spec, restrict_ids)
     if dedup:
         out = dedup_name_then_id(out, spec)
     if fill_time:

@@ -3,7 +3,8 @@
 Attribute satellites are cleaned to one row per id and left-joined by id. Event satellites are reduced per
 company name to a row count and the newest row (a single partial aggregation, so a name holding a large share of
 the events is pre-reduced on every partition), which then attaches to the company whose id the newest row
-carries. Satellite rows are first restricted to ids of the cleaned master with a semi-join.
+carries. Only rows with ids of the cleaned master take part: rows are reduced per name and id before the semi-join with
+those ids, so no raw row is shuffled by id alone.
 """
 
 from __future__ import annotations
@@ -13,7 +14,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.clean import clean_table, normalize_missing, prepare_rows, recency_key, tie_order
+from firmscope.operators.clean import (
+    clean_table,
+    normalize_missing,
+    prepare_rows,
+    recency_key,
+    restrict_to_ids,
+    tie_order,
+)
 from firmscope.specs import ATTRIBUTES, EVENTS, ID, NAME, SourceSpec
 
 
@@ -34,10 +42,12 @@ def event_summary(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame) -> Da
     Rows of several ids sharing a name pool their count on the id of the newest row. When the newest rows of
     several names carry the same id, that id keeps the newest of them, so ids stay unique.
     """
-    rows = event_rows(raw, spec, master_ids)
     order = F.struct(*recency_key(spec.time_column), *[F.col(c) for c in tie_order(spec)])
-    per_name = rows.groupBy(NAME).agg(
-        F.count(F.lit(1)).alias(spec.count_column), F.min(order).alias("_order")
+    per_key = event_rows(raw, spec, None).groupBy(NAME, ID).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_order")
+    )
+    per_name = restrict_to_ids(per_key, master_ids).groupBy(NAME).agg(
+        F.sum("_n").alias(spec.count_column), F.min("_order").alias("_order")
     )
     per_id = per_name.groupBy(F.col(f"_order.{ID}").alias(ID)).agg(
         F.min(F.struct("_order", spec.count_column)).alias("_w")
@@ -77,4 +87,7 @@ def assemble_entities(
 
 def event_counts(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame | None) -> DataFrame:
     """Distinct event rows per company name: ``(company_name, n)``."""
-    return event_rows(raw, spec, master_ids).groupBy(NAME).agg(F.count(F.lit(1)).alias("n"))
+    per_key = event_rows(raw, spec, None).groupBy(NAME, ID).agg(F.count(F.lit(1)).alias("n"))
+    if master_ids is not None:
+        per_key = restrict_to_ids(per_key, master_ids)
+    return per_key.groupBy(NAME).agg(F.sum("n").alias("n"))

@@ -3,7 +3,7 @@
 ``Registry`` reads each source once with its declared schema and memoises the expensive intermediate results
 (the cleaned master, the coded lookups, the assembled profiles and the feature table) for the jobs that share
 them. The cleaned master feeds the mode, seven semi-joins and the final fold, so its deduplicated rows are
-checkpointed to the shared checkpoint folder: that cuts the lineage, keeps the partitioning by id, and survives
+checkpointed to the shared checkpoint folder: that cuts the lineage and survives
 lost executors.
 """
 

@@ -140,7 +140,8 @@ def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parse_time_column(_keyed_rows(spark, data_dir), MASTER_TIME)
-    return rows.orderBy(F.col(MASTER_TIME).desc_nulls_last())
+    # The hash spreads rows of one time, and rows without a time, over several range partitions.
+    return rows.orderBy(F.col(MASTER_TIME).desc_nulls_last(), F.xxhash64(ID, NAME))
 
 
 def latest_record_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,12 +331,14 @@ def restrict_satellites_to_master(spark: SparkSession, data_dir: str) -> DataFra
     ids = reg.master_ids.withColumn("_known", F.lit(True))
     parts = []
     for spec in SATELLITES:
-        tagged = reg.raw(spec.name).select(ID).join(ids, ID, "left")
+        per_id = reg.raw(spec.name).groupBy(ID).agg(F.count(F.lit(1)).alias("n"))
+        tagged = per_id.join(ids, ID, "left")
+        zero = F.lit(0).cast("bigint")
         parts.append(
             tagged.agg(
                 F.lit(spec.name).alias("table_name"),
-                F.count(F.col("_known")).alias("n_kept"),
-                (F.count(F.lit(1)) - F.count(F.col("_known"))).alias("n_dropped"),
+                F.coalesce(F.sum(F.when(F.col("_known"), F.col("n"))), zero).alias("n_kept"),
+                F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), zero).alias("n_dropped"),
             )
         )
     return _union(parts)
@@ -557,7 +560,8 @@ def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         if spec.kind == "attribute":
             covered = attribute_latest(reg.raw(spec.name), spec, reg.master_ids)
         else:
-            covered = event_summary(reg.raw(spec.name), spec, reg.master_ids)
+            covered = restrict_to_ids(require_keys(drop_header_rows(reg.raw(spec.name))).select(ID).distinct(),
+                                      reg.master_ids)
         parts.append(covered.agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("n_covered")))
     return _union(parts).select(
         "table_name",

@@ -534,7 +534,7 @@ def _build() -> dict[str, str]:
     q["satellite_coverage"] = " UNION ALL ".join(
         f"SELECT '{s.name}' AS table_name, count(*) AS n_covered, (SELECT count(*) FROM ({CLEAN_MASTER})) AS "
         f"n_companies, count(*) / (SELECT count(*) FROM ({CLEAN_MASTER}))::DOUBLE AS share_covered FROM "
-        f"({attribute_latest(s) if s.kind == 'attribute' else event_summary(s)})"
+        f"({attribute_latest(s) if s.kind == 'attribute' else f'SELECT DISTINCT chanle_id FROM ({event_rows(s)})'})"
         for s in SATELLITES
     )
     q["stage_audit"] = " UNION ALL ".join(_stages(spec) for spec in COMPANY_TABLES)

@@ -28,7 +28,10 @@ def read_source(spark: SparkSession, data_dir: str, spec: SourceSpec | str, fmt:
     spec = CATALOG[spec] if isinstance(spec, str) else spec
     path = table_path(data_dir, spec.name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{spec.name}"
     try:
-        raw = spark.read.format(fmt).load(path)
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.options(header=True, multiLine=True)
+        raw = reader.load(path)
     except AnalysisException as exc:
         raise SourceError(f"{spec.name}: cannot read {path}: {exc}") from exc
     missing = [c for c in spec.columns if c not in raw.columns]

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from firmscope.functions import code_debtor_type
 from firmscope.operators.clean import clean_table, dedup_name_then_id, prepare_rows
 from firmscope.operators.enrich import assemble_entities, event_summary
-from firmscope.specs import EXECUTE_PERSONS, REGISTRY, SATELLITES
+from firmscope.session import checkpoint_root
+from firmscope.sources.registry import read_source
+from firmscope.sources.sinks import read_score_csv, write_scores
+from firmscope.specs import CATALOG, EXECUTE_PERSONS, REGISTRY, SATELLITES
 
 MASTER_OWN = [None] * len(REGISTRY.own_columns)
 
@@ -101,3 +104,15 @@ def test_profiles_one_row_per_company_under_repartitioning(spark, sf_dir):
         reg.clean_master.repartition(3), {s.name: reg.raw(s.name).repartition(5) for s in SATELLITES}
     )
     assert Counter(map(tuple, shuffled.collect())) == Counter(map(tuple, profiles.collect()))
+
+
+def test_csv_sources_and_scores_keep_their_rows(spark, tmp_path):
+    """Made-up rows: a code standard exported as CSV, and a company name that holds a line break."""
+    checkpoint_root(spark)
+    spec = CATALOG["economic_category"]
+    spark.createDataFrame([("A01", "farming", "A")], spec.schema()).write.option("header", True).csv(
+        str(tmp_path / spec.name))
+    assert [tuple(r) for r in read_source(spark, str(tmp_path), spec, "csv").collect()] == [("A01", "farming", "A")]
+    scores = spark.createDataFrame([("first\nsecond", 1.5), ("third", 2.0)], "company_name string, company_score double")
+    table = write_scores(scores, str(tmp_path / "table"), str(tmp_path / "csv"))
+    assert sorted(read_score_csv(spark, str(tmp_path / "csv")).collect()) == sorted(table.collect())

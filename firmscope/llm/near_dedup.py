@@ -25,7 +25,7 @@ row with the smallest id represents its class; among rows that repeat that id, e
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,8 @@ DENSE_BAND, BLOCK = 8192, 512
 CENTRE_MEMBERS = 64
 #: Words handled at once inside a task.
 CHUNK_WORDS = 400_000
+#: Bits that number the texts of a chunk; a shingle's hash has the rest of 64.
+TEXT_BITS = 20
 U = np.uint64
 
 
@@ -72,10 +74,11 @@ def shingles(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if len(short):  # the whole text is one shingle
         own = np.array([_short(words[ends[t] - sizes[t]:ends[t]]) for t in short], U)
         owner, found = np.concatenate([owner, short]), np.concatenate([found, own])
-    order = np.lexsort((found, owner))
-    owner, found = owner[order], found[order]
-    first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])][:len(owner)])
-    return owner[first], found[first], np.diff(np.r_[first, len(owner)])
+    # Text and shingle share one number, which sorts faster than two.
+    both = np.sort((owner.astype(U) << U(64 - TEXT_BITS)) | (found >> U(TEXT_BITS)))
+    first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]][:len(both)])
+    once = both[first]
+    return (once >> U(64 - TEXT_BITS)).astype(np.int64), _mix(once << U(TEXT_BITS)), np.diff(np.r_[first, len(both)])
 
 
 def _short(words: np.ndarray) -> int:
@@ -89,22 +92,29 @@ def signatures(words: np.ndarray, sizes: np.ndarray, slots: int = SLOTS) -> np.n
     """One row of slots per text: the time of the earliest point in each slot."""
     text, shingle, count = shingles(words, sizes)
     earliest = np.full((len(sizes), slots), np.inf)
-    flat = earliest.reshape(-1)
+    latest = np.full(len(sizes), np.inf)
     low, width = 0, 1
     while len(text):
         # All processes for counts from low to low + width; points beyond a text's own count are not its own.
         owner, key, most = text, _mix(shingle + U(low)), count
-        time, draw = np.zeros(len(owner)), 0
+        time, drawn = np.zeros(len(owner)), 0
         while len(owner):
-            draw += 1
-            bits = _mix(key + np.full(1, draw, U) * U(0x9E3779B97F4A7C15))
-            time = time - np.log(((bits >> U(11)).astype(float) + 0.5) / (1 << 53)) / width
-            place = _mix(bits)
-            slot = (place % U(slots)).astype(np.int64)
-            level = low + ((place >> U(32)) % U(width)).astype(np.int64)
-            own = level < most
-            np.minimum.at(flat, owner[own] * slots + slot[own], time[own])
-            open_ = time <= earliest.max(axis=1)[owner]
+            # Draw as many points again as before, while they fit; points drawn too many are late and change nothing.
+            more = max(1, min(drawn, CHUNK_WORDS // len(owner)))
+            draws = np.arange(drawn + 1, drawn + more + 1, dtype=U) * U(0x9E3779B97F4A7C15)
+            bits, drawn = _mix(key[:, None] + draws), drawn + more
+            waits = np.log(((bits >> U(11)).astype(float) + 0.5) / (1 << 53)) / -width
+            waits[:, 0] += time
+            times = np.cumsum(waits, axis=1)
+            row, nth = np.nonzero(times <= latest[owner][:, None])
+            place = _mix(bits[row, nth])
+            own = low + ((place >> U(32)) % U(width)).astype(np.int64) < most[row]
+            at = owner[row] * slots + (place % U(slots)).astype(np.int64)
+            np.minimum.at(earliest.reshape(-1), at[own], times[row, nth][own])
+            drawing = np.flatnonzero(np.bincount(owner))
+            latest[drawing] = earliest[drawing].max(axis=1)
+            time = times[:, -1]
+            open_ = time <= latest[owner]
             owner, key, most, time = owner[open_], key[open_], most[open_], time[open_]
         low, width = low + width, max(1, low + width)
         more = count > low
@@ -121,17 +131,19 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _in_chunks(texts: pd.Series, work: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]) -> pd.Series:
+    """The results of ``work(words, sizes)`` for texts given as arrays of word hashes, about ``CHUNK_WORDS`` words at once."""
+    sizes, out = texts.map(len).to_numpy(np.int64), []
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // CHUNK_WORDS, prepend=0))
+    for part in np.split(np.arange(len(texts)), cuts) if len(texts) else []:
+        if len(part):
+            out += list(work(np.concatenate([np.asarray(texts.iloc[i], np.int64) for i in part]), sizes[part]))
+    return pd.Series(out, dtype=object)
+
+
 @F.pandas_udf(ArrayType(LongType()))
-def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in batches:
-        sizes = texts.map(len).to_numpy(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_WORDS, prepend=0)) if len(sizes) else []
-        out = []
-        for part in np.split(np.arange(len(texts)), cuts):
-            if len(part):
-                words = np.concatenate([np.asarray(texts.iloc[i], np.int64) for i in part])
-                out += list(band_keys(signatures(words, sizes[part])))
-        yield pd.Series(out, dtype=object)
+def _bands(texts: pd.Series) -> pd.Series:
+    return _in_chunks(texts, lambda words, sizes: band_keys(signatures(words, sizes)))
 
 
 def elements(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -153,7 +165,7 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
 
 @F.pandas_udf(ArrayType(IntegerType()))
 def _elements(texts: pd.Series) -> pd.Series:
-    return pd.Series([elements(np.asarray(w, np.int64), np.array([len(w)]))[0] for w in texts], dtype=object)
+    return _in_chunks(texts, elements)
 
 
 @F.pandas_udf(DoubleType())
@@ -161,13 +173,17 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([overlap(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _node(words: Column) -> Column:
+    return F.unhex(F.md5(F.array_join(words, " ")))
 
 
 def text_node(text: Column) -> Column:
     """What identifies a text: a digest of its words."""
-    return F.unhex(F.md5(F.array_join(words_of(text), " ")))
+    return _node(words_of(text))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -306,7 +322,8 @@ def near_duplicate_classes(
     text = text_of(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("body"))
     signed = stored(
-        rows.select("id", text_node(F.col("body")).alias("node"), _bands(_word_hashes(F.col("body"))).alias("bands")),
+        rows.select("id", words_of(F.col("body")).alias("words"))
+        .select("id", _node(F.col("words")).alias("node"), _bands(_word_hashes(F.col("words"))).alias("bands")),
         f"{path}/signatures")
     entries = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("key"))
 
@@ -320,7 +337,7 @@ def near_duplicate_classes(
         rows.select(text_node(F.col("body")).alias("node"), row_key("id").alias("holder"), "body")
         .join(holders.join(wanted, "node"), ["node", "holder"])
         .withColumn("n", F.row_number().over(repeated)).where(F.col("n") == 1)
-        .select("node", _elements(_word_hashes(F.col("body"))).alias("elements")),
+        .select("node", _elements(_word_hashes(words_of(F.col("body")))).alias("elements")),
         f"{path}/candidate-texts")
 
     classes = connected_components(_links(shared, texts, path))

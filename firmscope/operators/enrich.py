@@ -5,6 +5,9 @@ company name to a row count and the newest row (a single partial aggregation, so
 the events is pre-reduced on every partition), which then attaches to the company whose id the newest row
 carries. Only rows with ids of the cleaned master take part: rows are reduced per name and id before the semi-join with
 those ids, so no raw row is shuffled by id alone.
+
+Satellites can also attach by name (``by=NAME``), for registries whose names are more reliable than their ids: then each
+company gets the rows that carry its name, whatever id they have.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from firmscope.operators.clean import (
 from firmscope.specs import ATTRIBUTES, EVENTS, ID, NAME, SourceSpec
 
 
-def attribute_latest(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame) -> DataFrame:
-    """One row per id of an attribute satellite restricted to ``master_ids``: its own columns keyed by id."""
+def attribute_latest(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame, by: str = ID) -> DataFrame:
+    """One row per id of an attribute satellite restricted to ``master_ids``: its own columns keyed by id or name."""
     cleaned = clean_table(raw, spec, dedup=True, fill_time=False, restrict_ids=master_ids)
-    return cleaned.select(ID, *spec.own_columns)
+    return cleaned.select(by, *spec.own_columns)
 
 
 def event_rows(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame | None) -> DataFrame:
@@ -36,8 +39,8 @@ def event_rows(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame | None) -
     return normalize_missing(prepare_rows(raw, spec, master_ids))
 
 
-def event_summary(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame) -> DataFrame:
-    """Per company name, the number of distinct event rows and the newest row, keyed by that row's id.
+def event_summary(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame, by: str = ID) -> DataFrame:
+    """Per company name, the number of distinct event rows and the newest row, keyed by that row's id or by the name.
 
     Rows of several ids sharing a name pool their count on the id of the newest row. When the newest rows of
     several names carry the same id, that id keeps the newest of them, so ids stay unique.
@@ -49,6 +52,8 @@ def event_summary(raw: DataFrame, spec: SourceSpec, master_ids: DataFrame) -> Da
     per_name = restrict_to_ids(per_key, master_ids).groupBy(NAME).agg(
         F.sum("_n").alias(spec.count_column), F.min("_order").alias("_order")
     )
+    if by == NAME:
+        return per_name.select(NAME, *[F.col(f"_order.{c}").alias(c) for c in spec.own_columns], spec.count_column)
     per_id = per_name.groupBy(F.col(f"_order.{ID}").alias(ID)).agg(
         F.min(F.struct("_order", spec.count_column)).alias("_w")
     )
@@ -64,18 +69,21 @@ def assemble_entities(
     satellites: Mapping[str, DataFrame],
     attributes: tuple[SourceSpec, ...] = ATTRIBUTES,
     events: tuple[SourceSpec, ...] = EVENTS,
+    by: str = ID,
+    master_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Fold the cleaned ``master`` and raw ``satellites`` (by table name) into one row per company.
 
     A company without satellite rows gets null columns and a count of 0; an empty satellite gives that for
-    every company. All joins share the key ``chanle_id``, so the master is shuffled at most once.
+    every company. All joins share the key ``by`` (the company's id or its name), so the master is shuffled at most once.
+    ``master_ids`` names the ids whose satellite rows count, where ``master`` is only a part of the registry.
     """
-    ids = master.select(ID)
+    ids = master.select(ID) if master_ids is None else master_ids
     out = master
     for spec in attributes:
-        out = out.join(attribute_latest(satellites[spec.name], spec, ids), on=ID, how="left")
+        out = out.join(attribute_latest(satellites[spec.name], spec, ids, by), on=by, how="left")
     for spec in events:
-        out = out.join(event_summary(satellites[spec.name], spec, ids), on=ID, how="left")
+        out = out.join(event_summary(satellites[spec.name], spec, ids, by), on=by, how="left")
         out = out.withColumn(spec.count_column, F.coalesce(F.col(spec.count_column), F.lit(0).cast("bigint")))
     ordered = list(master.columns)
     for spec in attributes:

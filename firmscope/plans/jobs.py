@@ -19,7 +19,7 @@ from firmscope.operators.features import build_features
 from firmscope.operators.lookups import coded_company_type_lookup, coded_district_lookup, coded_industry_lookup
 from firmscope.session import checkpoint_root, ensure_conf
 from firmscope.sources.registry import read_source
-from firmscope.specs import CATALOG, ID, REGISTRY, SATELLITES
+from firmscope.specs import CATALOG, ID, NAME, REGISTRY, SATELLITES
 
 
 class Registry:
@@ -73,10 +73,23 @@ class Registry:
     @cached_property
     def profiles(self) -> DataFrame:
         """The cleaned master with all seven satellites folded on, one row per company."""
-        profiles = assemble_entities(self.clean_master, {s.name: self.raw(s.name) for s in SATELLITES})
+        profiles = self._assembled(self.clean_master)
         return profiles.checkpoint(eager=True) if self.reuse_profiles else profiles
 
     @cached_property
     def features(self) -> DataFrame:
         """The feature row of every cleaned company. Training checkpoints the labelled rows it derives from this."""
-        return build_features(self.profiles, self.industry_lookup, self.type_lookup, self.district_lookup)
+        return self._coded(self.profiles)
+
+    def features_of(self, names: DataFrame) -> DataFrame:
+        """The feature rows of the companies in ``names``: the others drop out before the satellites are joined."""
+        if self.reuse_profiles:
+            return self.features.join(names.select(NAME), NAME, "left_semi")
+        return self._coded(self._assembled(self.clean_master.join(names.select(NAME), NAME, "left_semi")))
+
+    def _assembled(self, master: DataFrame) -> DataFrame:
+        raw = {s.name: self.raw(s.name) for s in SATELLITES}
+        return assemble_entities(master.select(*self.clean_master.columns), raw, master_ids=self.master_ids)
+
+    def _coded(self, profiles: DataFrame) -> DataFrame:
+        return build_features(profiles, self.industry_lookup, self.type_lookup, self.district_lookup)

@@ -37,7 +37,7 @@ from firmscope.operators.features import FEATURES, build_features
 from firmscope.operators.labels import parse_labels, rejected_labels
 from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
-from firmscope.sources.sinks import write_scores
+from firmscope.sources.sinks import write_rejected_labels, write_scores
 from firmscope.streaming import jobs as stream_jobs
 from firmscope.specs import COMPANY_TABLES, ID, NAME
 
@@ -60,7 +60,7 @@ class TrainingReport:
 def labelled(reg: Registry) -> DataFrame:
     """Labelled feature rows (checkpointed: every fit reads them)."""
     labels = parse_labels(reg.raw("score_labels"))
-    return labelled_rows(reg.features, labels).checkpoint(eager=True)
+    return labelled_rows(reg.features_of(labels), labels).checkpoint(eager=True)
 
 
 def _require_rows(df: DataFrame) -> int:
@@ -122,12 +122,7 @@ def train(spark: SparkSession, data_dir: str, out_dir: str, params: BoostingPara
     _residuals(hold_pred, "holdout").unionByName(_residuals(cv_pred, "cross_validation")).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/residuals")
-    rejected_labels(reg.raw("score_labels")).write.mode("overwrite").parquet(f"{out_dir}/rejected_labels")
-    rejected = spark.read.parquet(f"{out_dir}/rejected_labels")
-    n_rejected = rejected.count()
-    spark.createDataFrame([(n_rejected,)], "n_rejected bigint").write.mode("overwrite").parquet(
-        f"{out_dir}/rejected_label_count"
-    )
+    rejected, n_rejected = write_rejected_labels(rejected_labels(reg.raw("score_labels")), out_dir)
     return TrainingReport(
         state_dir,
         spark.read.parquet(f"{out_dir}/metrics"),

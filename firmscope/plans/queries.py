@@ -53,7 +53,7 @@ from firmscope.operators.profile import (
 from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
 from firmscope.sources.registry import land_sources
-from firmscope.sources.sinks import write_quarantine
+from firmscope.sources.sinks import write_quarantine, write_rejected_labels
 from firmscope.streaming import jobs as stream_jobs
 from firmscope.specs import (
     ATTRIBUTES,
@@ -103,9 +103,9 @@ def master_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _master_raw(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def limit_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one million raw master rows, unordered."""
-    return _master_raw(spark, data_dir).limit(MASTER_ROW_CAP)
+def limit_master_rows(spark: SparkSession, data_dir: str, cap: int = MASTER_ROW_CAP) -> DataFrame:
+    """At most ``cap`` raw master rows (one million by default), unordered."""
+    return _master_raw(spark, data_dir).limit(cap)
 
 
 def ingest_registry_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,7 +517,9 @@ def parse_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_labels(_registry(spark, data_dir).raw("score_labels"))
+    """Write the label lines that do not parse, with their count, and return them."""
+    lines = rejected_labels(_registry(spark, data_dir).raw("score_labels"))
+    return write_rejected_labels(lines, scratch_path(spark, "labels"))[0]
 
 
 # ---------------------------------------------------------------- streams over the registry folder

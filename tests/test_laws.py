@@ -52,6 +52,7 @@ def test_sort_by_recency_order_and_rows(spark, sf_dir):
 def test_limit_and_count(spark, sf_dir):
     n = queries.master_row_count(spark, sf_dir).first().n_rows
     assert queries.limit_master_rows(spark, sf_dir).count() == min(n, 1_000_000)
+    assert queries.limit_master_rows(spark, sf_dir, cap=n - 7).count() == n - 7
 
 
 def test_labels_partition_the_lines(spark, sf_dir):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.model.persist import load_state
-from firmscope.model.training import cross_val_predict, predict, regression_metrics, score
+from firmscope.model.training import BoostingParams, cross_val_predict, predict, regression_metrics, score
 from firmscope.operators.ranking import assign_folds, exact_median, global_rank
 from firmscope.plans import modelling
 from firmscope.plans.jobs import Registry
@@ -92,3 +92,26 @@ def test_cross_validation_predicts_every_row_once(spark, labelled):
 def test_training_fails_without_enough_labels(spark):
     with pytest.raises(ValueError):
         modelling._require_rows(spark.range(3))
+
+
+def test_training_job_writes_what_it_reports(spark, small_dir, tmp_path):
+    report = modelling.train(spark, small_dir, str(tmp_path), BoostingParams(n_trees=2), folds=2)
+    reg = Registry(spark, small_dir)
+    n = modelling.labelled(reg).count()
+    assert {r["split"]: r["count"] for r in report.residuals.groupBy("split").count().collect()} == {
+        "holdout": math.ceil(n / 5), "cross_validation": n}
+    assert report.residuals.where("abs(actual - predicted - residual) > 1e-9").isEmpty()
+    assert {r.evaluation for r in report.metrics.collect()} == {"holdout", "cross_validation"}
+    assert report.rejected.count() == report.n_rejected == reg.raw("score_labels").count() - modelling.parse_labels(
+        reg.raw("score_labels")).count()
+    assert spark.read.parquet(f"{tmp_path}/rejected_label_count").first().n_rejected == report.n_rejected
+    saved = load_state(spark, report.state_dir).lookups
+    assert sorted(map(str, saved["industry"].collect())) == sorted(map(str, reg.industry_lookup.collect()))
+
+
+def test_labelled_features_equal_those_of_all_companies(spark, small_dir):
+    reg = Registry(spark, small_dir)
+    labels = modelling.parse_labels(reg.raw("score_labels"))
+    some = reg.features_of(labels)
+    every = reg.features.join(labels, "company_name", "left_semi").select(*some.columns)
+    assert sorted(map(str, some.collect())) == sorted(map(str, every.collect()))

@@ -13,7 +13,7 @@ from firmscope.operators.enrich import assemble_entities, event_summary
 from firmscope.session import checkpoint_root
 from firmscope.sources.registry import read_source
 from firmscope.sources.sinks import read_score_csv, write_scores
-from firmscope.specs import CATALOG, EXECUTE_PERSONS, REGISTRY, SATELLITES
+from firmscope.specs import CATALOG, EXECUTE_PERSONS, ID, NAME, REGISTRY, SATELLITES
 
 MASTER_OWN = [None] * len(REGISTRY.own_columns)
 
@@ -80,6 +80,21 @@ def test_event_counts_pool_on_newest_id(spark):
     assert sorted(tuple(r) for r in joined.collect()) == [(1, 2, 2), (2, 0, 0), (3, 0, 0), (4, 2, 2)]
 
 
+def test_satellites_attach_by_id_or_by_name(spark):
+    """Two ids share the name A in the events; the newest event of A carries the id of company B. Rows are made up."""
+    master = clean_table(master_frame(spark, [(1, "2018-05-03", "A"), (2, "2018-05-02", "B")]), REGISTRY)
+    events = spark.createDataFrame(
+        [("0", None, 1, "2018-01-01", "A"), ("1", None, 2, "2018-02-01", "A")], EXECUTE_PERSONS.schema())
+    satellites = {s.name: empty(spark, s) for s in SATELLITES} | {EXECUTE_PERSONS.name: events}
+
+    def counts(by):
+        rows = assemble_entities(master, satellites, by=by).collect()
+        return sorted((r.chanle_id, r.company_name, r.execute_persons_num) for r in rows)
+
+    assert counts(ID) == [(1, "A", 0), (2, "B", 2)]
+    assert counts(NAME) == [(1, "A", 2), (2, "B", 0)]
+
+
 def test_empty_satellites_give_zero_counts_and_one_row_per_company(spark):
     master = clean_table(master_frame(spark, [(1, "2018-05-03", "A"), (2, "2018-05-02", "B")]), REGISTRY)
     profiles = assemble_entities(master, {s.name: empty(spark, s) for s in SATELLITES})

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ SPACE = "▁"
 PROBES = ("", " ", "a", "  two  words ", "line\nline", "▁x▁", "café \x00 \U0001f9ff")
 #: Cached strings per Python worker, and the longest string that is cached.
 CACHE_ENTRIES, CACHE_LENGTH = 1 << 18, 48
+#: Texts whose ids a task holds at once.
+TEXTS_AT_ONCE = 256
 
 
 def _one_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -146,7 +149,8 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text_col: str = "text", ids
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(shared.value.encode)
+            for low in range(0, len(texts), TEXTS_AT_ONCE):  # ids leave the task before the next texts get theirs
+                yield texts.iloc[low:low + TEXTS_AT_ONCE].map(lambda t: np.array(shared.value.encode(t), np.int32))
 
     return docs.withColumn(ids_col, encode(text_of(text_col)))
 

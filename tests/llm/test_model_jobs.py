@@ -15,7 +15,7 @@ import tokenizers
 
 from firmscope.llm import jobs, near_dedup
 from firmscope.llm.main_text import BlockField, fit_block_field, labelled_pages
-from firmscope.llm.piece_codec import PieceCodec
+from firmscope.llm.piece_codec import PieceCodec, encode_texts
 from tests.llm.conftest import by_id
 
 sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
@@ -41,6 +41,15 @@ def test_tokens_equal_the_libraries(spark, corpus, passages):
         assert tuple(counted[i]) == (i, len((t or "").encode()), n, n > 1024), repr(t)[:80]
 
 
+def test_ids_of_many_texts_stay_with_their_rows(spark, passages):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = [None, "", *(passages(i, i % 9) for i in range(700))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    out = by_id(encode_texts(docs, PieceCodec.load(file)))
+    assert [out[i]["ids"] for i in range(len(texts))] == [library.encode(t or "") for t in texts]
+
+
 def test_decoding_any_ids():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     codec, library, r = PieceCodec.load(file), sentencepiece.SentencePieceProcessor(model_file=file), random.Random(3)

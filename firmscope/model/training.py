@@ -8,9 +8,10 @@ The fitted state is one MLlib ``PipelineModel``:
 2. a ``VectorAssembler`` over those columns;
 3. a ``GBTRegressionModel``.
 
-Spark's boosting fits every tree after the first to twice the residual, so a step size of 0.05 corresponds to a
-learning rate of 0.1 on the residual. Its first tree takes the full step, so predictions are close to but not
-identical with boosting that starts from the mean label.
+Boosting starts from the mean label. Spark's first tree takes a full step and every later one fits twice the residual,
+so a step size of 0.05 is a learning rate of 0.1. ``anchor_rows`` make that first tree a constant: a few weightless rows
+with huge labels and a mark of their own (``f_anchor``) use up its splits, one per level, and leave all companies in one
+leaf, whose value is their mean label. The rows are pure leaves then, so later trees see no residual on them.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.operators.features import FEATURES
@@ -33,6 +35,10 @@ LABEL = "label"
 PREDICTION = "prediction"
 PREFIX = "f_"
 SPLIT_KEYS = (NAME, LABEL)
+ANCHOR = PREFIX + "anchor"  # 0 for companies, k for the k-th anchor row
+INPUTS = tuple(PREFIX + f for f in FEATURES) + (ANCHOR,)
+# Weight of an anchor row beside a company's 1, and how much larger each anchor's label is than what is left to split.
+ANCHOR_WEIGHT, ANCHOR_STEP = 1e-9, 100.0
 # Rows per partition of the training data: boosting runs several jobs per tree, so tiny sets use one partition.
 ROWS_PER_PARTITION = 200_000
 
@@ -52,7 +58,8 @@ class BoostingParams:
             featuresCol="_features",
             labelCol=LABEL,
             predictionCol=PREDICTION,
-            maxIter=self.n_trees,
+            weightCol="_weight",
+            maxIter=self.n_trees + 1,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / 2.0,
             maxBins=self.max_bins,
@@ -119,6 +126,7 @@ def preparation_sql(stats: AgeStats) -> str:
         f"{scaled} AS {PREFIX}exist_days" if f == "exist_days" else f"CAST(COALESCE({f}, 0) AS DOUBLE) AS {PREFIX}{f}"
         for f in FEATURES
     ]
+    cols.append(f"0.0D AS {ANCHOR}")
     return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
 
 
@@ -131,21 +139,26 @@ def right_sized(df: DataFrame, n_rows: int) -> DataFrame:
     return df.repartition(max(1, math.ceil(n_rows / ROWS_PER_PARTITION)))
 
 
+def anchor_rows(spark: SparkSession, squared_deviation: float, depth: int) -> DataFrame:
+    """One row per tree level whose label outweighs the companies' ``squared_deviation`` and every smaller anchor."""
+    first = ANCHOR_STEP * math.sqrt((1.0 + squared_deviation) / ANCHOR_WEIGHT)
+    rows = [(first * ANCHOR_STEP**k, ANCHOR_WEIGHT, *[0.0] * len(FEATURES), k + 1.0) for k in range(depth)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} double" for c in (LABEL, "_weight", *INPUTS)))
+
+
 def fit_model(train: DataFrame, params: BoostingParams = BoostingParams()) -> tuple[PipelineModel, AgeStats]:
     """Fit the age statistics and the boosted regressor on ``train`` (labelled feature rows)."""
     stats = fit_age_stats(train)
-    n = train.count()
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=preparation_sql(stats)),
-            VectorAssembler(inputCols=[PREFIX + f for f in FEATURES], outputCol="_features"),
-            params.estimator(),
-        ]
-    )
-    data = right_sized(train, n).cache()
-    model = pipeline.fit(data)
+    n, variance = train.agg(F.count(LABEL), F.coalesce(F.var_pop(LABEL), F.lit(0.0))).first()
+    prepare = SQLTransformer(statement=preparation_sql(stats))
+    assemble = VectorAssembler(inputCols=list(INPUTS), outputCol="_features")
+    companies = prepare.transform(train).select(LABEL, F.lit(1.0).alias("_weight"), *INPUTS)
+    rows = companies.union(anchor_rows(train.sparkSession, n * variance, params.max_depth))
+    marks = {"ml_attr": {"type": "nominal", "vals": [str(k) for k in range(params.max_depth + 1)]}}
+    data = right_sized(assemble.transform(rows.withMetadata(ANCHOR, marks)), n).cache()
+    boosted = params.estimator().fit(data)
     data.unpersist()
-    return model, stats
+    return PipelineModel([prepare, assemble, boosted]), stats
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -164,24 +177,44 @@ def split_rows(labelled: DataFrame, seed: int = 1) -> DataFrame:
     return assign_holdout(labelled, seed, SPLIT_KEYS)
 
 
-def cross_val_predict(labelled: DataFrame, k: int = 10, seed: int = 1,
-                      params: BoostingParams = BoostingParams(), parallelism: int = 10) -> DataFrame:
-    """One out-of-fold prediction per labelled row: fold models (and their age statistics) see the other folds.
+def fold_rows(labelled: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
+    """Labelled rows with a ``fold``, checkpointed for the fits that share them."""
+    return assign_folds(labelled, seed, SPLIT_KEYS, k).checkpoint(eager=True)
+
+
+def predict_folds(folded: DataFrame, k: int = 10, params: BoostingParams = BoostingParams(),
+                  parallelism: int = 10) -> DataFrame:
+    """One prediction per row of ``fold_rows``: a fold's model and its age statistics see the other folds only.
 
     The ``k`` fits are independent Spark jobs and are submitted concurrently.
     """
-    folded = assign_folds(labelled, seed, SPLIT_KEYS, k).checkpoint(eager=True)
 
     def one(fold: int) -> DataFrame:
         model, _ = fit_model(folded.where(F.col("fold") != fold).drop("fold"), params)
         return predict(model, folded.where(F.col("fold") == fold))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
-        parts = list(pool.map(one, range(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return reduce(DataFrame.unionByName, pool.map(one, range(k)))
+
+
+def cross_val_predict(labelled: DataFrame, k: int = 10, seed: int = 1,
+                      params: BoostingParams = BoostingParams()) -> DataFrame:
+    """One out-of-fold prediction per labelled row."""
+    return predict_folds(fold_rows(labelled, k, seed), k, params)
+
+
+def score_effects(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Per company and feature: the value, the company's score, and by how much the score exceeds the one that the
+    company gets when this feature alone is missing. Every company is scored once per feature where it lies: no shuffle.
+    """
+    scored = predict(model, features).withColumnRenamed(PREDICTION, "company_score")
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])
+    rows = scored.select("*", F.inline(cells))
+    types = dict(features.dtypes)
+    without = rows.withColumns(
+        {f: F.when(F.col("feature") != f, F.col(f)).cast(types[f]) for f in FEATURES})
+    return predict(model, without).select(
+        ID, NAME, "feature", "value", "company_score", (F.col("company_score") - F.col(PREDICTION)).alias("effect"))
 
 
 def regression_metrics(pred: DataFrame, label_col: str = LABEL, pred_col: str = PREDICTION) -> DataFrame:

@@ -1,14 +1,14 @@
 """Exact global ranks and order statistics without funnelling rows through one task.
 
-``global_rank`` sorts with a range shuffle, materialises the sorted partitions once (checkpoint), counts rows per
-partition, and turns the per-partition prefix sums (one number per partition on the driver) into a 0-based rank.
-Exact holdout sizes, balanced folds and exact medians are built on it.
+Rows are cut into ranges with a range shuffle and materialised once (checkpoint). The totals of the ranges (one number
+each on the driver) and a window inside each range give every row the totals of all rows before it. Exact
+holdout sizes, balanced folds, medians, ranks among peers and distribution distances are built on it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,18 +16,32 @@ from pyspark.sql import functions as F
 RANK = "_rank"
 
 
+def in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` cut into ranges of the total order ``order``, numbered by ``_pid``, and checkpointed."""
+    return df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def totals_before(ranged: DataFrame, order: Sequence[Column], sums: Mapping[str, Column]) -> DataFrame:
+    """Add per name in ``sums`` the total of its column over all rows before this one, for rows from ``in_order``.
+
+    Only one total per range reaches the driver. Rows equal in ``order`` are taken in any order.
+    """
+    per_range = ranged.groupBy("_pid").agg(*[F.sum(v).alias(name) for name, v in sums.items()]).collect()
+    before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged
+    for name, value in sums.items():
+        offsets, running = [], 0
+        for row in sorted(per_range, key=lambda r: r["_pid"]):
+            offsets += [F.lit(row["_pid"]), F.lit(running).cast("bigint")]
+            running += row[name] or 0
+        start = F.create_map(*offsets)[F.col("_pid")] if offsets else F.lit(0)
+        out = out.withColumn(name, (start + F.coalesce(F.sum(value).over(before), F.lit(0))).cast("bigint"))
+    return out.drop("_pid")
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = RANK) -> DataFrame:
     """Add ``rank_col``: the row's 0-based position in the total order ``order`` (ties in any order)."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(running)]
-        running += n
-    offset = F.create_map(*offsets)[F.col("_pid")] if offsets else F.lit(0)
-    position = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
-    return ranged.withColumn(rank_col, (offset + position).cast("bigint")).drop("_pid")
+    return totals_before(in_order(df, order), order, {rank_col: F.lit(1)})
 
 
 def hash_order(seed: int, cols: Sequence[str]) -> list[Column]:

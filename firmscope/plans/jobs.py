@@ -12,7 +12,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmscope.functions import parse_timestamp
 from firmscope.operators.clean import clean_table
 from firmscope.operators.enrich import assemble_entities
 from firmscope.operators.features import build_features
@@ -25,9 +27,11 @@ from firmscope.specs import CATALOG, ID, NAME, REGISTRY, SATELLITES
 class Registry:
     """The registry tables of ``data_dir`` and the intermediate results derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, reuse_profiles: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_profiles: bool = False, before: str | None = None):
         """``reuse_profiles`` checkpoints the assembled profiles once, for jobs that read them more than once
-        (training and then scoring); one-pass jobs leave them lazy."""
+        (training and then scoring); one-pass jobs leave them lazy. ``before`` (``yyyy-MM-dd HH:mm:ss``) leaves out company
+        rows collected at that time or later, and those without a readable time: the registry as it was then."""
+        self.before = before
         self.spark = spark
         self.data_dir = data_dir
         self.reuse_profiles = reuse_profiles
@@ -38,7 +42,11 @@ class Registry:
     def raw(self, name: str) -> DataFrame:
         """Source ``name`` as stored, projected onto its declared schema."""
         if name not in self._raw:
-            self._raw[name] = read_source(self.spark, self.data_dir, CATALOG[name])
+            spec = CATALOG[name]
+            rows = read_source(self.spark, self.data_dir, spec)
+            if self.before and spec.keyed:
+                rows = rows.where(parse_timestamp(F.col(spec.time_column)) < F.lit(self.before).cast("timestamp_ntz"))
+            self._raw[name] = rows
         return self._raw[name]
 
     def validate(self, names=None) -> None:
@@ -87,9 +95,18 @@ class Registry:
             return self.features.join(names.select(NAME), NAME, "left_semi")
         return self._coded(self._assembled(self.clean_master.join(names.select(NAME), NAME, "left_semi")))
 
-    def _assembled(self, master: DataFrame) -> DataFrame:
+    @property
+    def profiles_by_name(self) -> DataFrame:
+        """As ``profiles``, with satellite rows matched by company name instead of id."""
+        return self._assembled(self.clean_master, NAME)
+
+    def _assembled(self, master: DataFrame, by: str = ID) -> DataFrame:
         raw = {s.name: self.raw(s.name) for s in SATELLITES}
-        return assemble_entities(master.select(*self.clean_master.columns), raw, master_ids=self.master_ids)
+        return assemble_entities(master.select(*self.clean_master.columns), raw, master_ids=self.master_ids, by=by)
+
+    def features_under(self, preset: str) -> DataFrame:
+        """The feature row of every cleaned company, coded by the rule tables of ``preset``."""
+        return self._coded(self.profiles, preset)
 
-    def _coded(self, profiles: DataFrame) -> DataFrame:
-        return build_features(profiles, self.industry_lookup, self.type_lookup, self.district_lookup)
+    def _coded(self, profiles: DataFrame, preset: str = "observed") -> DataFrame:
+        return build_features(profiles, self.industry_lookup, self.type_lookup, self.district_lookup, preset)

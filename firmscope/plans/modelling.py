@@ -63,7 +63,7 @@ def labelled(reg: Registry) -> DataFrame:
     return labelled_rows(reg.features_of(labels), labels).checkpoint(eager=True)
 
 
-def _require_rows(df: DataFrame) -> int:
+def require_rows(df: DataFrame) -> int:
     n = df.count()
     if n < MIN_LABELLED_ROWS:
         raise ValueError(f"only {n} labelled rows; training needs at least {MIN_LABELLED_ROWS}")
@@ -72,7 +72,7 @@ def _require_rows(df: DataFrame) -> int:
 
 def _split(reg: Registry) -> DataFrame:
     rows = labelled(reg)
-    _require_rows(rows)
+    require_rows(rows)
     return split_rows(rows, SEED).checkpoint(eager=True)
 
 
@@ -198,13 +198,13 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(Registry(spark, data_dir))
-    _require_rows(rows)
+    require_rows(rows)
     return cross_val_predict(rows, FOLDS, SEED).select(NAME, LABEL, "fold", PREDICTION)
 
 
 def cross_validated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(Registry(spark, data_dir))
-    _require_rows(rows)
+    require_rows(rows)
     return regression_metrics(cross_val_predict(rows, FOLDS, SEED).checkpoint(eager=True))
 
 
@@ -259,6 +259,4 @@ def score_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then score the master as a stream, each arriving batch on its own."""
     out = scratch_path(spark, "score-stream")
     fit_and_save(spark, data_dir, f"{out}/state")
-    return stream_jobs.score_stream(
-        spark, data_dir, data_dir, f"{out}/state", f"{out}/scores", f"{out}/checkpoint", "company_registry.parquet"
-    )
+    return stream_jobs.score_stream(spark, data_dir, data_dir, f"{out}/state", f"{out}/scores", f"{out}/checkpoint")

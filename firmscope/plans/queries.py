@@ -32,16 +32,21 @@ from firmscope.operators.clean import (
     drop_header_rows,
     key_problem,
     latest_per_name,
+    newest_per_key,
     normalize_missing,
     parse_time_column,
     prepare_rows,
     require_keys,
     restrict_to_ids,
+    tie_order,
 )
 from firmscope.operators.enrich import attribute_latest, event_counts, event_summary
 from firmscope.operators.features import exist_days, presence_flags
+from firmscope.operators.graph import debt_exposure, investment_edges
 from firmscope.operators.graph import investee_links as investee_link_counts
 from firmscope.operators.graph import investment_groups as investment_group_rows
+from firmscope.operators.history import registry_history
+from firmscope.operators.identity import company_identities
 from firmscope.operators.labels import parse_labels, rejected_labels
 from firmscope.operators.profile import (
     duplicate_names,
@@ -50,13 +55,13 @@ from firmscope.operators.profile import (
     unparseable_profile,
     version_history,
 )
+from firmscope.operators.ranking import in_order, totals_before
 from firmscope.plans.jobs import Registry
 from firmscope.session import scratch_path
-from firmscope.sources.registry import land_sources
+from firmscope.sources.registry import land_sources, read_source
 from firmscope.sources.sinks import write_quarantine, write_rejected_labels
 from firmscope.streaming import jobs as stream_jobs
 from firmscope.specs import (
-    ATTRIBUTES,
     COMPANY_TABLES,
     CONTACT,
     CUSTOMS_CREDIT,
@@ -104,8 +109,18 @@ def master_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_master_rows(spark: SparkSession, data_dir: str, cap: int = MASTER_ROW_CAP) -> DataFrame:
-    """At most ``cap`` raw master rows (one million by default), unordered."""
-    return _master_raw(spark, data_dir).limit(cap)
+    """At most ``cap`` raw master rows (one million by default), unordered.
+
+    Whole files are taken in path order, and only the last one is cut, so the capped rows are still read by many tasks.
+    """
+    rows = _master_raw(spark, data_dir)
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    sizes = in_order(rows.groupBy(file.alias("file")).agg(F.count(F.lit(1)).alias("n")), [F.col("file")])
+    taken = totals_before(sizes, [F.col("file")], {"n_before": F.col("n")}).where(F.col("n_before") < cap)
+    last = taken.agg(F.max(F.struct("file", "n_before")).alias("m")).first()["m"]
+    if last is None:
+        return rows.limit(0)
+    return rows.where((file < last["file"]) | ((file == last["file"]) & (row < cap - last["n_before"])))
 
 
 def ingest_registry_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +305,23 @@ def coded_district_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registry(spark, data_dir).district_lookup
 
 
+def load_standards(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The coded lookups of the three standards in ``csv_dir``, one row per standard and value to match."""
+    industry, types, districts = (
+        read_source(spark, csv_dir, name, "csv") for name in ("economic_category", "company_type_standard", "district_codes"))
+    parts = [
+        ("economic_category", lookups.coded_industry_lookup(industry), "category_name", "main_category", "category_class"),
+        ("company_type_standard", lookups.coded_company_type_lookup(types), "company_type_name", "company_main_type_name",
+         "type_class"),
+        ("district_codes", lookups.coded_district_lookup(districts), "prefix", "district_name", "district_class"),
+    ]
+    return _union([
+        df.select(F.lit(name).alias("standard"), F.col(value).alias("match_value"), F.col(label).alias("label"),
+                  F.col(code).alias("class"))
+        for name, df, value, label, code in parts
+    ])
+
+
 def lookup_industry_class(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _registry(spark, data_dir)
     companies = reg.clean_master.select(ID, NAME, "company_industry")
@@ -389,6 +421,35 @@ def assemble_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registry(spark, data_dir).profiles
 
 
+def assemble_profiles_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles for registries whose names are more reliable than their ids: satellites attach by exact name."""
+    return _registry(spark, data_dir).profiles_by_name
+
+
+def corrected_preset_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table under the corrected rules for capital, operating state and annual report."""
+    return _registry(spark, data_dir).features_under("corrected")
+
+
+def build_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per period in which a company's name and attributes stayed as they were."""
+    return registry_history(_master_raw(spark, data_dir))
+
+
+def map_company_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id and name of the company tables with the company it belongs to."""
+    reg = _registry(spark, data_dir)
+    return company_identities({s: reg.raw(s.name) for s in COMPANY_TABLES})
+
+
+def trace_debt_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few investment steps lead from each company to one with court-enforced debts."""
+    reg = _registry(spark, data_dir)
+    debts = event_summary(reg.raw(EXECUTE_PERSONS.name), EXECUTE_PERSONS, reg.master_ids)
+    links = investment_edges(_investments(reg), reg.clean_master)
+    return debt_exposure(reg.clean_master.select(ID, NAME), links, debts.select(ID), scratch_path(spark, "exposure"))
+
+
 def build_company_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registry(spark, data_dir).features
 
@@ -420,6 +481,11 @@ def _stage_rows(table: str, counts: DataFrame) -> DataFrame:
     return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*pairs)))
 
 
+def _totals(df: DataFrame, **columns: str) -> DataFrame:
+    """The sum of each named column over all rows, 0 without rows."""
+    return df.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in columns.items()])
+
+
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept after each cleaning stage per table, and how many collection times were filled.
 
@@ -436,20 +502,27 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(~problem.eqNullSafe("header_echo"), 1)).alias("header_dropped"),
             F.count(F.when(problem.isNull(), 1)).alias("keys_required"),
         )))
-        kept = require_keys(drop_header_rows(raw))
+        # Equal rows are counted first, and ids matched after, so that no id's raw rows meet in one task.
+        rows = parse_time_column(require_keys(drop_header_rows(raw)), spec.time_column)
+        counted = rows.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("n"))
+        t, one = F.col(spec.time_column), F.lit(1)
+        per_id = counted.groupBy(ID).agg(F.sum("n").alias("rows"), F.count(one).alias("distinct"), F.count(t).alias("timed"))
         if spec is not REGISTRY:
-            kept = restrict_to_ids(kept, reg.master_ids)
-            parts.append(_stage_rows(spec.name, kept.agg(F.count(F.lit(1)).alias("restricted"))))
-        distinct = parse_time_column(kept, spec.time_column).distinct()
-        parts.append(_stage_rows(spec.name, distinct.agg(F.count(F.lit(1)).alias("distinct"))))
-        survivors = distinct
-        if spec is REGISTRY or spec in ATTRIBUTES:
-            survivors = dedup_cascade(distinct, spec)
-            parts.append(_stage_rows(spec.name, survivors.agg(F.count(F.lit(1)).alias("deduplicated"))))
-        t = F.col(spec.time_column)
-        parts.append(_stage_rows(spec.name, survivors.agg(
-            F.when(F.count(t) > 0, F.count(F.when(t.isNull(), 1))).otherwise(0).alias("time_imputed")
-        )))
+            per_id = restrict_to_ids(per_id, reg.master_ids)
+            parts.append(_stage_rows(spec.name, _totals(per_id, restricted="rows")))
+        parts.append(_stage_rows(spec.name, _totals(per_id, distinct="distinct")))
+        if spec in EVENTS:
+            n, timed = F.sum("distinct"), F.sum("timed")
+            untimed = per_id.agg(F.when(timed > 0, n - timed).otherwise(0).alias("time_imputed"))
+        else:
+            survivors = counted.drop("n")
+            if spec is not REGISTRY:
+                survivors = restrict_to_ids(
+                    newest_per_key(survivors, (NAME, ID), spec.time_column, tie_order(spec)), reg.master_ids)
+            survivors = dedup_cascade(survivors, spec)
+            parts.append(_stage_rows(spec.name, survivors.agg(F.count(one).alias("deduplicated"))))
+            untimed = survivors.agg(F.when(F.count(t) > 0, F.count_if(t.isNull())).otherwise(0).alias("time_imputed"))
+        parts.append(_stage_rows(spec.name, untimed))
     return _union(parts)
 
 
@@ -497,16 +570,20 @@ def approx_exist_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     ).select(F.col("q").cast("double"), F.col("exist_days").cast("bigint"))
 
 
+def _investments(reg: Registry) -> DataFrame:
+    """Distinct pairs of investor id and investee name, reduced before the restriction to cleaned companies."""
+    rows = require_keys(drop_header_rows(reg.raw(OUTBOUND_INVESTMENTS.name)))
+    return restrict_to_ids(rows.select(ID, "investment_company_name").distinct(), reg.master_ids)
+
+
 def investment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _registry(spark, data_dir)
-    investments = prepare_rows(reg.raw(OUTBOUND_INVESTMENTS.name), OUTBOUND_INVESTMENTS, reg.master_ids)
-    return investment_group_rows(investments, reg.clean_master)
+    return investment_group_rows(_investments(reg), reg.clean_master)
 
 
 def investee_links(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _registry(spark, data_dir)
-    investments = prepare_rows(reg.raw(OUTBOUND_INVESTMENTS.name), OUTBOUND_INVESTMENTS, reg.master_ids)
-    return investee_link_counts(investments, reg.clean_master)
+    return investee_link_counts(_investments(reg), reg.clean_master)
 
 
 # ---------------------------------------------------------------- labels
@@ -528,25 +605,19 @@ def reject_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_master_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the master, emit each distinct cleaned row once; the appended output table."""
     out = scratch_path(spark, "dedup-stream")
-    return stream_jobs.dedup_master_stream(
-        spark, data_dir, f"{out}/rows", f"{out}/checkpoint", f"{REGISTRY.name}.parquet"
-    )
+    return stream_jobs.dedup_master_stream(spark, data_dir, f"{out}/rows", f"{out}/checkpoint")
 
 
 def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream business changes; distinct rows counted per company name in a keyed table."""
     out = scratch_path(spark, "counts-stream")
-    return stream_jobs.event_counts_stream(
-        spark, data_dir, f"{out}/counts", f"{out}/checkpoint", f"{BUSINESS_CHANGES.name}.parquet"
-    )
+    return stream_jobs.event_counts_stream(spark, data_dir, f"{out}/counts", f"{out}/checkpoint")
 
 
 def upsert_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the master; the newest row per company id merged into a keyed profile table."""
     out = scratch_path(spark, "profiles-stream")
-    return stream_jobs.upsert_profiles_stream(
-        spark, data_dir, f"{out}/profiles", f"{out}/checkpoint", f"{REGISTRY.name}.parquet"
-    )
+    return stream_jobs.upsert_profiles_stream(spark, data_dir, f"{out}/profiles", f"{out}/checkpoint")
 
 
 def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

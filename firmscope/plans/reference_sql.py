@@ -102,9 +102,9 @@ def number(x: str) -> str:
     return f"(CASE WHEN regexp_matches({s}, '{shape}') THEN try_cast({s} AS DOUBLE) END)"
 
 
-def band(x: str) -> str:
+def band(x: str, bands=presets.CAPITAL_BANDS_OBSERVED) -> str:
     n = number(x)
-    edges = " ".join(f"WHEN {n} <= {e} THEN {c}" for e, c in presets.CAPITAL_BANDS_OBSERVED)
+    edges = " ".join(f"WHEN {n} <= {e} THEN {c}" for e, c in bands)
     return f"(CASE WHEN {n} IS NULL THEN 0 WHEN isnan({n}) THEN 10 WHEN {n} = 0 THEN 0 {edges} ELSE 10 END)"
 
 
@@ -176,14 +176,18 @@ def event_rows(spec: SourceSpec, restrict: bool = True) -> str:
     return f"SELECT {cols} FROM ({distinct_rows(spec, restrict)})"
 
 
-def event_summary(spec: SourceSpec) -> str:
-    rows = event_rows(spec)
-    own = ", ".join(spec.own_columns)
+def event_winners(spec: SourceSpec) -> str:
+    """The newest event row of each company name, with the name's number of rows."""
     per_name = (
         f"SELECT *, count(*) OVER (PARTITION BY company_name) AS {spec.count_column}, "
-        f"row_number() OVER (PARTITION BY company_name ORDER BY {order_by(spec)}) AS _rn FROM ({rows})"
+        f"row_number() OVER (PARTITION BY company_name ORDER BY {order_by(spec)}) AS _rn FROM ({event_rows(spec)})"
     )
-    winners = f"SELECT * FROM ({per_name}) WHERE _rn = 1"
+    return f"SELECT * FROM ({per_name}) WHERE _rn = 1"
+
+
+def event_summary(spec: SourceSpec) -> str:
+    own = ", ".join(spec.own_columns)
+    winners = event_winners(spec)
     per_id = (
         f"SELECT chanle_id, {own}, {spec.count_column} FROM (SELECT *, row_number() OVER (PARTITION BY chanle_id "
         f"ORDER BY {order_by(spec)}) AS _rid FROM ({winners})) WHERE _rid = 1"
@@ -191,6 +195,18 @@ def event_summary(spec: SourceSpec) -> str:
     return per_id
 
 
+def profiles_by_name() -> str:
+    cols, joins = ["m.*"], ""
+    for i, spec in enumerate(ATTRIBUTES):
+        joins += f" LEFT JOIN ({cleaned(cascade(spec, restrict=True), spec)}) a{i} ON m.company_name = a{i}.company_name"
+        cols += [f"a{i}.{c}" for c in spec.own_columns]
+    for i, spec in enumerate(EVENTS):
+        joins += f" LEFT JOIN ({event_winners(spec)}) e{i} ON m.company_name = e{i}.company_name"
+        cols += [f"e{i}.{c}" for c in spec.own_columns]
+        cols.append(f"coalesce(e{i}.{spec.count_column}, 0) AS {spec.count_column}")
+    return f"SELECT {', '.join(cols)} FROM ({CLEAN_MASTER}) m{joins}"
+
+
 def profiles() -> str:
     cols = ["m.*"]
     joins = ""
@@ -238,7 +254,8 @@ VALID_PREFIX = (
 )
 
 
-def features() -> str:
+def features(preset: str = "observed") -> str:
+    rules = presets.preset(preset)
     p = f"SELECT * FROM ({profiles()})"
     text_cols = list(REGISTRY.own_columns) + [c for s in ATTRIBUTES + EVENTS for c in s.own_columns]
     cleaned_p = "SELECT chanle_id, company_name, gather_time, " + ", ".join(
@@ -250,9 +267,9 @@ def features() -> str:
 
     return (
         "SELECT q.chanle_id, q.company_name, "
-        f"CAST({contains_rules('q.company_operat_state', presets.OPERATING_STATE_RULES)} AS INTEGER) AS company_operat_state, "
+        f"CAST({contains_rules('q.company_operat_state', rules['operating_state'])} AS INTEGER) AS company_operat_state, "
         f"CAST({grade('q.business_level')} AS INTEGER) AS business_level, "
-        f"CAST({contains_rules('q.company_annual_report', presets.ANNUAL_REPORT_RULES)} AS INTEGER) AS company_annual_report, "
+        f"CAST({contains_rules('q.company_annual_report', rules['annual_report'])} AS INTEGER) AS company_annual_report, "
         f"CAST({contains_rules('q.company_cancellate_no', presets.CUSTOMS_STATUS_RULES)} AS INTEGER) AS company_cancellate_no, "
         f"CAST({contains_rules('q.company_credit_level', presets.CREDIT_LEVEL_RULES)} AS INTEGER) AS company_credit_level, "
         "q.business_change_num, q.senior_manager_num, q.outbound_investment_num, "
@@ -261,7 +278,7 @@ def features() -> str:
         "q.execute_persons_num, "
         f"{age(repair('q.company_registration_time'), 'q.gather_time')} AS exist_days, "
         "i.category_class, d.district_class, "
-        f"CAST({band('q.company_regis_capital')} AS INTEGER) AS company_regis_capital_class, "
+        f"CAST({band('q.company_regis_capital', rules['capital_bands'])} AS INTEGER) AS company_regis_capital_class, "
         "t.type_class, "
         f"{flag('q.company_email')} AS is_email, {flag('q.company_telephone')} AS is_telephone, "
         f"{flag('q.company_web_site_url')} AS is_web_site "
@@ -272,6 +289,59 @@ def features() -> str:
     )
 
 
+def history() -> str:
+    spec, t = REGISTRY, REGISTRY.time_column
+    state = ("company_name", *spec.own_columns)
+    cols = ", ".join(f"{nulled(c, presets.MISSING_TOKENS)} AS {c}" for c in state)
+    order = ", ".join(f"{c} NULLS FIRST" for c in state)
+    differs = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in ("chanle_id", *state))
+    firsts = ", ".join(f"arg_min_null({c}, {t}) AS {c}" for c in state)
+    return (
+        f"WITH r AS (SELECT chanle_id, {ts(t)} AS {t}, {cols} FROM ({keyed(spec)})), "
+        f"o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chanle_id, {t} ORDER BY {order}) AS _rn FROM r "
+        f"WHERE {t} IS NOT NULL) WHERE _rn = 1), "
+        f"c AS (SELECT *, CASE WHEN {differs} THEN 1 ELSE 0 END AS _opens FROM o WINDOW w AS (PARTITION BY chanle_id ORDER BY {t})), "
+        f"n AS (SELECT *, sum(_opens) OVER (PARTITION BY chanle_id ORDER BY {t}) AS _run FROM c), "
+        f"p AS (SELECT chanle_id, {firsts}, min({t}) AS valid_from, count(*) AS n_times FROM n GROUP BY chanle_id, _run) "
+        f"SELECT chanle_id, {', '.join(state)}, valid_from, lead(valid_from) OVER (PARTITION BY chanle_id ORDER BY valid_from) "
+        "AS valid_to, n_times FROM p"
+    )
+
+
+def representativeness() -> str:
+    from firmscope.operators.features import FEATURES
+
+    cells = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, company_name IN (SELECT company_name FROM l) AS part FROM f"
+        for f in FEATURES)
+    return (
+        f"WITH f AS MATERIALIZED ({features()}), l AS MATERIALIZED ({LABELS}), c AS MATERIALIZED ({cells}), "
+        "n AS (SELECT feature, count(*) AS r_all, count(value) AS v_all, count(*) FILTER (WHERE part) AS r_part, "
+        "count(value) FILTER (WHERE part) AS v_part FROM c GROUP BY feature), "
+        "s AS (SELECT DISTINCT feature, value, sum(1) OVER w AS below_all, coalesce(sum(1) FILTER (WHERE part) OVER w, 0) AS "
+        "below_part FROM c WHERE value IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY value)) "
+        "SELECT n.feature, 1 - v_part / nullif(r_part, 0) AS null_share_labelled, 1 - v_all / nullif(r_all, 0) AS "
+        "null_share_all, max(abs(below_part / nullif(v_part, 0) - below_all / nullif(v_all, 0))) AS distance "
+        "FROM n LEFT JOIN s ON n.feature = s.feature GROUP BY ALL"
+    )
+
+
+def changed_since(cutoff: str) -> str:
+    from firmscope.operators.features import FEATURES
+
+    earlier = ", ".join(
+        f"{s.name} AS (SELECT * FROM main.{s.name} WHERE {ts(s.time_column)} < TIMESTAMP '{cutoff}')" for s in COMPANY_TABLES)
+    names = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in ("company_name", *FEATURES))
+    return (
+        f"WITH b AS MATERIALIZED (WITH {earlier} {features()}), a AS MATERIALIZED ({features()}), "
+        "d AS (SELECT coalesce(a.chanle_id, b.chanle_id) AS chanle_id, coalesce(a.company_name, b.company_name) AS company_name, "
+        "CASE WHEN a.chanle_id IS NULL THEN 'gone' WHEN b.chanle_id IS NULL THEN 'new' ELSE 'changed' END AS change, "
+        f"list_filter([{names}], lambda x: x IS NOT NULL) AS changed FROM a FULL JOIN b ON a.chanle_id = b.chanle_id) "
+        "SELECT chanle_id, company_name, change, CASE WHEN change = 'changed' THEN changed ELSE [] END AS changed_columns "
+        "FROM d WHERE change <> 'changed' OR len(changed) > 0"
+    )
+
+
 LABELS = (
     "SELECT string_split(line, '_')[1] AS company_name, "
     "CAST(regexp_extract(string_split(line, '_')[3], '([0-9]+)', 1) AS DOUBLE) AS label FROM score_labels "
@@ -470,6 +540,11 @@ def _build() -> dict[str, str]:
         f"FROM ({CLEAN_MASTER})"
     )
     q["assemble_company_profiles"] = profiles()
+    q["assemble_profiles_by_name"] = profiles_by_name()
+    q["corrected_preset_features"] = features("corrected")
+    q["build_registry_history"] = history()
+    q["label_representativeness"] = representativeness()
+    q["find_companies_to_rescore"] = changed_since("2018-01-01 00:00:00")
     q["build_company_features"] = features()
     q["source_quality_report"] = " UNION ALL ".join(_quality(s) for s in COMPANY_TABLES)
     q["unparseable_value_report"] = " UNION ALL ".join(_unparseable(s) for s in COMPANY_TABLES)

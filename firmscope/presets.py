@@ -72,8 +72,8 @@ GRADE_DIGITS, GRADE_LETTERS = "0123", "ABCD"
 CUSTOMS_GRADE_RULES = ((("A",), 4), (("B",), 3), (("C",), 2), (("D",), 1))
 
 # Registered capital (unit 10,000) right-closed band edges and their classes; above the last edge is 10.
-# The eighth edge is 2000 as observed, which makes class 8 unreachable.
-CAPITAL_BANDS_OBSERVED = ((10, 1), (50, 2), (100, 3), (500, 4), (1000, 5), (5000, 6), (10000, 7), (2000, 8), (50000, 9))
+# The observed rules have no class 8.
+CAPITAL_BANDS_OBSERVED = ((10, 1), (50, 2), (100, 3), (500, 4), (1000, 5), (5000, 6), (10000, 7), (50000, 9))
 CAPITAL_BANDS_CORRECTED = ((10, 1), (50, 2), (100, 3), (500, 4), (1000, 5), (5000, 6), (10000, 7), (20000, 8), (50000, 9))
 CAPITAL_TOP_CLASS = 10
 
@@ -108,10 +108,10 @@ def preset(name: str = "observed") -> dict:
         rules["company_type"] = tuple(sorted(COMPANY_TYPE_RULES, key=lambda r: -max(len(p) for p in r[0])))
         rules["annual_report"] = (
             (("不需要",), 5),
-            (("超期未报送",), 1),
+            (("已报送",), 4),
             (("超期报送",), 3),
+            (("超期未报送",), 1),
             (("未报送",), 2),
-            (("已报送",), 4),
         )
         rules["capital_bands"] = CAPITAL_BANDS_CORRECTED
     return rules

@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 from firmscope.specs import CATALOG, SourceSpec
 
 
+# CSV with a header line, quotes doubled inside quoted values, and nothing trimmed. An empty field is null and a quoted
+# empty one is ''. Spark tells the two apart on reading only if null has a mark of its own: a private-use character.
+CSV_TEXT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_NULL = {"nullValue": "\ue000"}
+
+
 class SourceError(RuntimeError):
     """A source is unreadable or lacks a required column."""
 
@@ -23,20 +36,18 @@ def read_source(spark: SparkSession, data_dir: str, spec: SourceSpec | str, fmt:
     """Read one source and project it onto its declared schema.
 
     Only the declared columns are read (extra columns are pruned at the scan), each cast to its declared type.
-    A missing declared column or an unreadable path raises ``SourceError`` naming the table.
+    CSV sources lie under ``<data_dir>/<name>`` and find their columns by the names in the header, in any order.
+    A missing declared column or an unreadable path raises ``SourceError`` naming the table and the file.
     """
     spec = CATALOG[spec] if isinstance(spec, str) else spec
     path = table_path(data_dir, spec.name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{spec.name}"
     try:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.options(header=True, multiLine=True)
-        raw = reader.load(path)
+        raw = spark.read.format(fmt).options(**(CSV_TEXT | CSV_NULL if fmt == "csv" else {})).load(path)
     except AnalysisException as exc:
         raise SourceError(f"{spec.name}: cannot read {path}: {exc}") from exc
     missing = [c for c in spec.columns if c not in raw.columns]
     if missing:
-        raise SourceError(f"{spec.name}: missing required columns {missing}")
+        raise SourceError(f"{spec.name}: missing required columns {missing} in {path}")
     declared = {f.name: f.dataType for f in spec.schema().fields}
     return raw.select([F.col(c).cast(declared[c]).alias(c) for c in spec.columns])
 

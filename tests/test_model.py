@@ -91,7 +91,7 @@ def test_cross_validation_predicts_every_row_once(spark, labelled):
 
 def test_training_fails_without_enough_labels(spark):
     with pytest.raises(ValueError):
-        modelling._require_rows(spark.range(3))
+        modelling.require_rows(spark.range(3))
 
 
 def test_training_job_writes_what_it_reports(spark, small_dir, tmp_path):

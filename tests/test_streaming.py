@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmscope.model.training import BoostingParams
 from firmscope.operators.clean import prepare_rows
-from firmscope.plans import modelling
+from firmscope.plans import modelling, queries
 from firmscope.plans.reference_sql import order_by, ts
 from firmscope.specs import BUSINESS_CHANGES, REGISTRY
 from firmscope.streaming import jobs
@@ -117,3 +117,18 @@ def test_keyed_table_goes_on_under_a_new_checkpoint(spark, tmp_path):
     table.merge(rows((3, 3)), 0, "second")
     table.merge(rows((3, 4)), 0, "second")  # a retry replaces what the batch wrote
     assert {tuple(r) for r in table.read().collect()} == {(1, 1), (2, 2), (3, 4)}
+
+
+@pytest.mark.parametrize("query", ["dedup_master_stream", "event_counts_stream", "upsert_company_profiles"])
+def test_stream_queries_read_files_and_folders_alike(spark, small_dir, tmp_path, query):
+    for name in ("company_registry", "business_changes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    run = getattr(queries, query)
+    from_file, from_folder = rows_of_spark(run(spark, small_dir)), rows_of_spark(run(spark, str(tmp_path)))
+    assert from_file == from_folder and from_file
+
+
+def test_a_folder_that_only_matches_by_name_is_no_source(spark, source):
+    (source / "company_registry.parquet").mkdir()
+    with pytest.raises(FileNotFoundError):
+        jobs.read_stream(spark, str(source), REGISTRY, "company_registry.parquet")

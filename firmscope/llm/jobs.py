@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.llm import content_archive, exact_dedup, mixing, quality_rules, secret_ledger
+from firmscope.llm import byte_codec, content_archive, exact_dedup, infill, manifest, mixing, quality_rules, secret_ledger
 from firmscope.llm.common import read_table, stored, text_of
 from firmscope.llm.main_text import extract_main_text, fit_block_field, labelled_pages
 from firmscope.llm.near_dedup import near_duplicate_classes
@@ -110,6 +110,41 @@ def token_lengths(spark: SparkSession, data_dir: str, limit: int = 1024) -> Data
         (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def byte_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its number of tokens, and digests of their ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    codec = byte_codec.ByteCodec.load(tokenizer_file("byte_bpe_50k.json"))
+    return byte_codec.token_digests(docs, codec).drop("text")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: how it is rearranged for learning to fill in the middle, and that it can be restored."""
+    texts = infill.infill_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = infill.original_text(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def tamper_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its place in the corpus manifest, and whether it still verifies after a third of them had their
+    capital letters made small.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    capitals, small = "".join(map(chr, range(65, 91))), "".join(map(chr, range(97, 123)))
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.digest(*before, F.col("text"))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0,
+                     manifest.digest(*before, F.translate("text", capitals, small))).otherwise(leaf)
+    leaves = docs.select(leaf.alias("node"), F.struct("doc_id", "lang", altered.alias("altered")).alias("item"))
+    rows, root = manifest.build_manifest(leaves, scratch_path(spark, "manifest"), "lang", ["doc_id"])
+    root = F.lit(root).cast("string")
+    out = rows.select(
+        "item.doc_id", F.col("node").alias("leaf"), "subroot", root.alias("root"),
+        F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("item.altered"), F.col("proof")).alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its class of near-duplicate texts, and whether it represents the class."""
     docs = read_table(spark, data_dir, "documents")

@@ -34,5 +34,5 @@ def test_columns_are_found_by_name(spark, tmp_path, small_dir):
 
 def test_a_missing_column_names_file_and_column(spark, tmp_path):
     (tmp_path / "district_codes").write_text("district_name\n江宁\n", encoding="utf-8")
-    with pytest.raises(SourceError, match=r"district_symbol.*district_codes\"):
+    with pytest.raises(SourceError, match=r"district_symbol.*district_codes"):
         read_source(spark, str(tmp_path), "district_codes", "csv")

@@ -14,7 +14,6 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +24,10 @@ from pyspark.sql import functions as F
 from firmscope.llm.common import text_of
 from firmscope.llm.merging import merge_symbols
 from firmscope.llm.token_counts import PRE_TOKEN, byte_letters
+from firmscope.llm.units import Ragged, UnitIds, ids_per_text, text_groups
 
-#: Characters of text that are encoded together, and characters of units that a Python worker remembers.
-CHARS_AT_ONCE, KNOWN_CHARS = 1 << 20, 1 << 23
+#: Characters of units whose ids a Python worker remembers.
+KNOWN_CHARS = 1 << 23
 #: Bytes from which a word is merged by itself: rounds over one very long word would take quadratic time.
 LONG_WORD = 512
 NO_RANK = np.iinfo(np.int32).max
@@ -35,34 +35,6 @@ NO_RANK = np.iinfo(np.int32).max
 BETWEEN = "\ud800"
 
 
-class Ragged:
-    """Arrays of different lengths in one flat array."""
-
-    def __init__(self, flat: np.ndarray, lengths: np.ndarray):
-        self.flat, self.lengths = flat, lengths
-        self.starts = np.cumsum(lengths) - lengths
-
-    @classmethod
-    def of_bytes(cls, items: Sequence[bytes]) -> Ragged:
-        return cls(np.frombuffer(b"".join(items), np.uint8), np.array([len(i) for i in items], np.int64))
-
-    def take(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chosen arrays one after another, and where each of them ends."""
-        n = self.lengths[items]
-        ends = np.cumsum(n)
-        if not len(ends):
-            return self.flat[:0], ends
-        return self.flat[np.arange(ends[-1]) + np.repeat(self.starts[items] - ends + n, n)], ends
-
-
-class Numbering(dict):
-    """Numbers strings in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 def _ranges(pattern: str) -> str:
     """The characters below U+10000 that a property matches, as ranges for the faster ``re`` module."""
     matches = regex.compile(pattern).match
@@ -148,13 +120,7 @@ class ByteCodec:
         self.cutter = UnitCutter()
         marks = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(marks)})") if marks else None
-        self._forget()
-
-    def _forget(self) -> None:
-        self._units, self._known_chars = Numbering(), 0
-        for mark in self.special:
-            self._units[mark]
-        self._unit_ids = Ragged(np.array(list(self.special.values()), np.int32), np.ones(len(self.special), np.int64))
+        self.known = UnitIds(self._encode_units, KNOWN_CHARS, self.special)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, ``NO_RANK`` where the two never merge."""
@@ -208,33 +174,21 @@ class ByteCodec:
         order = np.argsort(owner, kind="stable")
         return found[order], owner[order]
 
-    def _learn(self, units: Sequence[str]) -> None:
-        """Encode units that were not known, all in common rounds, and remember their ids."""
+    def _encode_units(self, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         words, unit = self.cutter.pre_tokens(units)
         ids, word = self.merge_words(words)
         owner = unit[word]
-        order = np.argsort(owner, kind="stable")
-        known = self._unit_ids
-        self._unit_ids = Ragged(np.concatenate([known.flat, ids[order]]),
-                                np.concatenate([known.lengths, np.bincount(owner, minlength=len(units))]))
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(units))
+
+    def _units(self, text: str) -> list[str]:
+        parts = self.marks.split(text) if self.marks else [text]
+        if len(parts) == 1:
+            return self.cutter.units(text)
+        return [u for k, p in enumerate(parts) for u in ([p] if k % 2 else self.cutter.units(p) if p else [])]
 
     def encode_all(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end."""
-        if self._known_chars > KNOWN_CHARS:
-            self._forget()
-        known, numbers, counts = len(self._units), [], []
-        for text in texts:
-            parts = self.marks.split(text) if self.marks else [text]
-            units = self.cutter.units(text) if len(parts) == 1 else [
-                u for k, p in enumerate(parts) for u in ([p] if k % 2 else self.cutter.units(p) if p else [])]
-            numbers += map(self._units.__getitem__, units)
-            counts.append(len(units))
-        if len(self._units) > known:
-            new = list(islice(self._units, known, None))
-            self._known_chars += sum(map(len, new))
-            self._learn(new)
-        ids, ends = self._unit_ids.take(np.array(numbers, np.int64))
-        return ids, np.append(0, ends)[np.cumsum(counts)]
+        return self.known.of_texts(map(self._units, texts))
 
     def encode(self, text: str) -> list[int]:
         """The ids of one text, without begin or end marks."""
@@ -249,28 +203,6 @@ class ByteCodec:
         return self.decimals.take(ids)[0].tobytes()[:-1]
 
 
-def text_groups(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in groups of about ``CHARS_AT_ONCE`` characters, each text whole."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= CHARS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
-def texts_ids(codec: ByteCodec, texts: Sequence[str]) -> Iterator[np.ndarray]:
-    """The ids of each text."""
-    ids, ends = codec.encode_all(texts)
-    start = 0
-    for end in ends.tolist():
-        yield ids[start:end]
-        start = end
-
-
 def encode_texts(docs: DataFrame, codec: ByteCodec, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the ids of every whole text as an array."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)  # as large as the vocabulary
@@ -279,7 +211,7 @@ def encode_texts(docs: DataFrame, codec: ByteCodec, text_col: str = "text", ids_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             for group in text_groups(texts):  # ids leave the task before the next group gets its own
-                yield pd.Series(list(texts_ids(shared.value, group)), dtype=object)
+                yield pd.Series(list(ids_per_text(shared.value, group)), dtype=object)
 
     return docs.withColumn(ids_col, encode(text_of(text_col)))
 
@@ -309,7 +241,7 @@ def token_digests(docs: DataFrame, codec: ByteCodec, text_col: str = "text") ->
         for texts in batches:
             rows = []
             for group in text_groups(texts):
-                for ids in texts_ids(codec, group):
+                for ids in ids_per_text(codec, group):
                     rows.append((len(ids), hashlib.sha256(codec.written(ids)).hexdigest(),
                                  hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

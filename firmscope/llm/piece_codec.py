@@ -14,7 +14,6 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,13 +24,12 @@ from pyspark.sql import functions as F
 
 from firmscope.llm.common import text_of
 from firmscope.llm.merging import merge_symbols
+from firmscope.llm.units import Ragged, UnitIds, ids_per_text, text_groups
 
 SPACE = "▁"
 PROBES = ("", " ", "a", "  two  words ", "line\nline", "▁x▁", "café \x00 \U0001f9ff")
-#: Cached strings per Python worker, and the longest string that is cached.
-CACHE_ENTRIES, CACHE_LENGTH = 1 << 18, 48
-#: Texts whose ids a task holds at once.
-TEXTS_AT_ONCE = 256
+#: Characters of units whose ids a Python worker remembers, and pairs of pieces whose compatibility it remembers.
+KNOWN_CHARS, KNOWN_PAIRS = 1 << 22, 1 << 18
 
 
 def _one_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -83,22 +81,24 @@ class PieceCodec:
             self.units = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         else:
             self.units = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
-        self.bytes = [
+        self.bytes = Ragged.of_bytes([
             bytes([self.byte_ids.index(i)]) if k == "byte" else b"" if k == "control" else
             " ⁇ ".encode() if k == "unknown" else p.replace(SPACE, " ").encode()
-            for i, (p, k) in enumerate(zip(self.pieces, self.kinds))]
+            for i, (p, k) in enumerate(zip(self.pieces, self.kinds))])
+        self.decimals = Ragged.of_bytes([b"%d," % i for i in range(len(self.pieces))])
+        self.control = np.array([k == "control" for k in self.kinds])
         self._follows: dict[tuple[str, str], bool] = {}
-        self._cached = lru_cache(CACHE_ENTRIES)(self._encode_unit)
+        self.known = UnitIds(self._encode_units, KNOWN_CHARS)
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether the two strings together encode as just these two; an empty ``before`` asks for the piece alone."""
-        if len(self._follows) > 2 * CACHE_ENTRIES:
+        if len(self._follows) > KNOWN_PAIRS:
             self._follows.clear()
         merged = merge_symbols(before + piece, lambda a, b: self.ranks.get(a + b))
         known = self._follows[before, piece] = merged == [p for p in (before, piece) if p]
         return known
 
-    def _encode_unit(self, unit: str) -> tuple[int, ...]:
+    def _encode_unit(self, unit: str) -> list[int]:
         last: list[str] = [""] * (len(unit) + 1)
         known = self._follows
         for end, piece in self.automaton.iter(unit):
@@ -119,27 +119,36 @@ class PieceCodec:
             else:
                 at -= 1
                 found += [self.byte_ids[b] for b in reversed(unit[at].encode())]
-        return tuple(reversed(found))
+        return found[::-1]
+
+    def _encode_units(self, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(self._encode_unit(u), np.int32) for u in units]
+        return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
+
+    def encode_all(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's ids end."""
+        return self.known.of_texts(
+            self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts)
 
     def encode(self, text: str) -> list[int]:
         """The ids of the text, without begin or end marks."""
-        ids: list[int] = []
-        if text:
-            for unit in self.units.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self._cached(unit) if len(unit) <= CACHE_LENGTH else self._encode_unit(unit)
-        return ids
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids; the space that encoding puts in front goes, and each stray byte becomes U+FFFD."""
-        controls = {i for i, k in enumerate(self.kinds[:16]) if k == "control"}
-        parts: list[list[int]] = [[]]
-        for i in ids if not controls.isdisjoint(ids) else ():
-            parts.append([]) if i in controls else parts[-1].append(i)
-        first = next((i for i in ids if self.kinds[i] != "control"), None)
-        text = "".join(
-            b"".join(map(self.bytes.__getitem__, part)).decode("utf-8", "one_per_byte") for part in parts if part
-        ) if len(parts) > 1 else b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "one_per_byte")
-        return text[1:] if first is not None and self.pieces[first].startswith(SPACE) else text
+        ids = np.asarray(ids, np.int64)
+        control = self.control[ids]
+        if control.any():  # no character reaches over a control id
+            parts = [part[~self.control[part]] for part in np.split(ids, np.flatnonzero(control))]
+        else:
+            parts = [ids]
+        text = "".join(self.bytes.take(part)[0].tobytes().decode("utf-8", "one_per_byte") for part in parts)
+        first = ids[~control][:1]
+        return text[1:] if len(first) and self.pieces[first[0]].startswith(SPACE) else text
+
+    def written(self, ids: np.ndarray) -> bytes:
+        """The ids as decimals joined by commas."""
+        return self.decimals.take(ids)[0].tobytes()[:-1]
 
 
 def encode_texts(docs: DataFrame, codec: PieceCodec, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -149,8 +158,8 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text_col: str = "text", ids
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            for low in range(0, len(texts), TEXTS_AT_ONCE):  # ids leave the task before the next texts get theirs
-                yield texts.iloc[low:low + TEXTS_AT_ONCE].map(lambda t: np.array(shared.value.encode(t), np.int32))
+            for group in text_groups(texts):  # ids leave the task before the next group gets its own
+                yield pd.Series(list(ids_per_text(shared.value, group)), dtype=object)
 
     return docs.withColumn(ids_col, encode(text_of(text_col)))
 
@@ -177,13 +186,12 @@ def piece_digests(docs: DataFrame, codec: PieceCodec, text_col: str = "text") ->
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = shared.value
-        names = [str(i) for i in range(len(codec.pieces))]
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = codec.encode(text)
-                rows.append((len(ids), hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest(),
-                             hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
+            for group in text_groups(texts):
+                for ids in ids_per_text(codec, group):
+                    rows.append((len(ids), hashlib.sha256(codec.written(ids)).hexdigest(),
+                                 hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.withColumn("digests_", digests(text_of(text_col))).select(

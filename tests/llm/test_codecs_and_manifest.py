@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmscope.llm import byte_codec, infill, jobs, manifest
+from firmscope.llm import byte_codec, infill, jobs, manifest, units
 from tests.llm.conftest import by_id
 
 PARTS = ["a", "b", " ", "  ", "\n", " \n", "\t", "é", "中文", "'s", "'S", "1", "٣", "!", " ", "　", "\U0001f600", "𝒜", "<|endoftext|>",
@@ -38,11 +38,11 @@ def tokenizer():
 
 
 def test_byte_codec_equals_the_library(tokenizer, monkeypatch):
-    codec = byte_codec.ByteCodec.load(jobs.tokenizer_file("byte_bpe_50k.json"))
     monkeypatch.setattr(byte_codec, "KNOWN_CHARS", 2000)  # units are forgotten several times
-    monkeypatch.setattr(byte_codec, "CHARS_AT_ONCE", 3000)
+    monkeypatch.setattr(units, "CHARS_AT_ONCE", 3000)
+    codec = byte_codec.ByteCodec.load(jobs.tokenizer_file("byte_bpe_50k.json"))
     texts = odd_texts(4000)
-    found = [ids for group in byte_codec.text_groups(texts) for ids in byte_codec.texts_ids(codec, group)]
+    found = [ids for group in units.text_groups(texts) for ids in units.ids_per_text(codec, group)]
     assert len(found) == len(texts)
     for text, ids in zip(texts, found):
         expected = tokenizer.encode(text, add_special_tokens=False).ids

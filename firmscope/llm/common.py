@@ -25,6 +25,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE_RUN), "")
 
 
+def only_chars(text: Column, chars: str) -> Column:
+    """What is left of the text once all characters but ``chars`` are removed: one pass, however many are counted after."""
+    kept = "".join(f"\\{c}" if c.isascii() and not c.isalnum() else c for c in chars)
+    return F.regexp_replace(text, f"[^{kept}]+", "")
+
+
 def chars_among(text: Column, chars: str) -> Column:
     """How many characters of the text are among ``chars``."""
     return F.length(text) - F.length(F.translate(text, chars, ""))

@@ -20,9 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.llm.common import chars_among, text_of, words_of
+from firmscope.llm.common import chars_among, only_chars, text_of, words_of
 from firmscope.llm.quality_rules import CAPITALS
 
+SYMBOLS, MARKS, DIGITS, STOPS = "#*$%&|<>{}[]=_~^", "!?", "0123456789", ".,;:"
 WORD_SLOTS = 1 << 12
 FACTORS = 4
 ITERATIONS = 60
@@ -37,16 +38,19 @@ def _share(part: Column, whole: Column) -> Column:
 
 def with_features(docs: DataFrame, text_col: str = "text", slots: int = WORD_SLOTS) -> DataFrame:
     """Add ``features``: shares that describe a text's structure, its measures, and its words hashed into slots."""
-    text, words = F.col("fm_text"), F.col("fm_terms")
-    held = docs.withColumn("fm_text", text_of(text_col)).withColumn("fm_terms", words_of(F.lower("fm_text")))
+    text, words, signs = F.col("fm_text"), F.col("fm_terms"), F.col("fm_signs")
+    # Words are hashed to numbers first: the vector stage then handles no strings.
+    terms = F.transform(words_of(F.lower("fm_text")), lambda w: F.xxhash64(w))
+    held = docs.withColumn("fm_text", text_of(text_col)).withColumn("fm_terms", terms).withColumn(
+        "fm_signs", only_chars(text, SYMBOLS + CAPITALS + MARKS + DIGITS + STOPS))
     chars, n = F.length(text), F.size(words)
     lines = F.size(F.split(text, "\n"))
     measures = {
-        "symbols": 4 * _share(chars_among(text, "#*$%&|<>{}[]=_~^"), chars),
-        "capitals": _share(chars_among(text, CAPITALS), chars),
-        "exclamations": _share(chars_among(text, "!?"), n),
-        "digits": _share(chars_among(text, "0123456789"), chars),
-        "stops": _share(chars_among(text, ".,;:"), n),
+        "symbols": 4 * _share(chars_among(signs, SYMBOLS), chars),
+        "capitals": _share(chars_among(signs, CAPITALS), chars),
+        "exclamations": _share(chars_among(signs, MARKS), n),
+        "digits": _share(chars_among(signs, DIGITS), chars),
+        "stops": _share(chars_among(signs, STOPS), n),
         "repeated": 1 - _share(F.size(F.array_distinct(words)), n),
         "word_length": _share(chars, n) / 20,
         "words": F.log1p(n) / 10,

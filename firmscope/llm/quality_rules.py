@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.llm.common import SPACES, chars_among, text_of, words_of
+from firmscope.llm.common import SPACES, chars_among, only_chars, text_of, words_of
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
@@ -51,13 +51,16 @@ GOOD_WEIGHT = 20
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add word, symbol, line and repetition counts of the whole text, in time near linear in its length."""
     text = text_of(text_col)
-    has_word = lambda line: F.length(F.translate(line, SPACES, "")) > 0
+    has_word = lambda line: line.rlike(f"[^{SPACES}]")
     base = docs.withColumn("text_", text).withColumn("words_", words_of(F.col("text_"))).withColumn(
-        "lines_", F.filter(F.split("text_", "\n"), has_word))
-    hashed = base.withColumn("hashes_", F.transform("words_", lambda w: F.xxhash64(w)))
-    starts = F.when(F.size("words_") >= WINDOW, F.slice("hashes_", F.lit(1), F.size("hashes_") - (WINDOW - 1)))
-    window = lambda h, i: F.xxhash64(h, *[F.get("hashes_", i + k) for k in range(1, WINDOW)])
-    hashed = hashed.withColumn("windows_", F.transform(starts, window))
+        "lines_", F.filter(F.split("text_", "\n"), has_word)).withColumn(
+        "signs_", only_chars(F.col("text_"), SYMBOLS + CAPITALS + "!"))
+    # Windows of 2, 4 and then 8 words: each step joins two neighbouring windows of the step before.
+    hashed = base.withColumn("windows_", F.when(F.size("words_") >= WINDOW, F.transform("words_", lambda w: F.xxhash64(w))))
+    for step in (1, 2, 4):
+        complete = F.slice("windows_", F.lit(1), F.size("windows_") - step)
+        hashed = hashed.withColumn("windows_", F.when(F.col("windows_").isNotNull(), F.transform(
+            complete, lambda h, i: F.xxhash64(h, F.get("windows_", i + step)))))
     # Positions of windows that occur again: equal hashes are neighbours once sorted.
     repeats = F.size(F.array_distinct("windows_")) < F.size("windows_")
     placed = hashed.withColumn("sorted_", F.when(repeats, F.sort_array(
@@ -73,10 +76,10 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return found.select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.size("words_").cast("bigint").alias("n_words"),
-        F.length(F.translate("text_", SPACES, "")).cast("bigint").alias("word_chars"),
-        chars_among(F.col("text_"), SYMBOLS).cast("bigint").alias("n_symbols"),
-        chars_among(F.col("text_"), CAPITALS).cast("bigint").alias("n_capitals"),
-        chars_among(F.col("text_"), "!").cast("bigint").alias("n_exclamations"),
+        F.length(F.array_join("words_", "")).cast("bigint").alias("word_chars"),
+        chars_among(F.col("signs_"), SYMBOLS).cast("bigint").alias("n_symbols"),
+        chars_among(F.col("signs_"), CAPITALS).cast("bigint").alias("n_capitals"),
+        chars_among(F.col("signs_"), "!").cast("bigint").alias("n_exclamations"),
         F.size("lines_").cast("bigint").alias("n_lines"),
         (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(total, F.lit(0)).cast("bigint").alias("n_repeat_words"),

@@ -1,14 +1,13 @@
 """A web archive that stores every payload once.
 
-Records keep their exact header block; payload bytes are stored once per SHA-256 digest. The archive is a folder on
-shared storage with two tables:
+Records keep their exact headers; payload bytes are stored once per SHA-256 digest. The archive is a folder on shared
+storage with two tables:
 
 - ``payloads``: ``digest``, ``payload``, ``first_id`` (the smallest record id that holds it).
-- ``records``: ``id``, ``header`` (the record's header block as written), ``digest``, ``payload_bytes``, ``record_type``
-  and ``refers_to``.
+- ``records``: ``header``, the record's WARC header block as written. Nothing else is kept about a record.
 
-Reading joins the two, checks every payload against its digest and gives back the original records. Of records with
-equal payloads of at least ``REVISIT_BYTES`` bytes, that with the smallest id is the response and the others revisit it.
+Reading parses the headers, finds each payload by the digest named there and checks it. Of records with equal
+payloads of at least ``REVISIT_BYTES`` bytes, that with the smallest id is the response and the others revisit it.
 ``export_warc`` writes the records as WARC files.
 
 Defined results: a null payload is empty. Rows that repeat both the id and the payload of a response are responses too.
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 100
 RECORD_DATE = "1970-01-01T00:00:00Z"
 CRLF = "\r\n"
+#: The payload follows the headers of the answer that carried it.
+HTTP_HEADER = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html{CRLF * 2}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -35,15 +36,15 @@ def _header(record_type: Column) -> Column:
     revisit = record_type == "revisit"
     fields = [
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("resource")),
+        F.concat(F.lit("WARC-Type: "), record_type),
         F.concat(F.lit("WARC-Record-ID: "), _record_uri(F.col("id"))),
         F.concat(F.lit("WARC-Date: "), F.coalesce(F.col("date"), F.lit(RECORD_DATE))),
         F.when(F.col("url").isNotNull(), F.concat(F.lit("WARC-Target-URI: "), F.translate("url", "\r\n", ""))),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_uri(F.col("refers_to")))),
-        F.lit("Content-Type: text/html"),
-        F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("payload_bytes")).cast("string")),
+        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), (F.when(revisit, 0).otherwise(F.col("payload_bytes")) + len(HTTP_HEADER)).cast("string")),
     ]
     return F.concat_ws(CRLF, *fields)
 
@@ -64,22 +65,33 @@ def write_archive(records: DataFrame, path: str) -> None:
         .withColumn("record_type", F.when(repeats, "revisit").otherwise("response"))
         .withColumn("refers_to", F.when(repeats, F.col("first_id")))
     )
-    typed.select(
-        "id", _header(F.col("record_type")).alias("header"), "digest", "payload_bytes", "record_type", "refers_to",
-    ).write.parquet(f"{path}/records")
+    typed.select(_header(F.col("record_type")).alias("header")).write.parquet(f"{path}/records")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def header_field(name: str) -> Column:
+    """A field of the column ``header``, null if the record has none."""
+    found = F.regexp_extract("header", f"{CRLF}{name}: ([^\r]*)", 1)
+    return F.when(found != "", found)
+
+
+def _record_id(name: str) -> Column:
+    return F.nullif(F.regexp_extract(header_field(name), "^<urn:record:(.*)>$", 1), F.lit("none"))
+
+
+def read_archive(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """The original records: ``id``, ``header``, ``payload``, ``digest``, ``record_type`` and ``refers_to``.
 
-    Fails on a payload whose bytes do not have the digest it is stored under.
+    All but the payload comes from the headers. Fails on a record whose payload is missing or does not have its digest.
     """
     payloads = spark.read.parquet(f"{path}/payloads").select("digest", "payload")
-    records = spark.read.parquet(f"{path}/records").drop("payload_bytes")
+    records = spark.read.parquet(f"{path}/records").select(
+        _record_id("WARC-Record-ID").cast(id_type).alias("id"), "header",
+        F.regexp_extract(header_field("WARC-Payload-Digest"), "^sha256:(.*)$", 1).alias("digest"),
+        header_field("WARC-Type").alias("record_type"), _record_id("WARC-Refers-To").cast(id_type).alias("refers_to"))
     damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary")
     checked = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(damaged)
-    return records.join(payloads.select("digest", checked.alias("payload")), "digest").select(
-        "id", "header", "payload", "digest", "record_type", "refers_to")
+    return records.join(payloads, "digest", "left").select(
+        "id", "header", checked.alias("payload"), "digest", "record_type", "refers_to")
 
 
 def export_warc(archive: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -88,5 +100,5 @@ def export_warc(archive: DataFrame, path: str, compression: str = "gzip") -> Non
     Every record ends with two line breaks, which is what separates the lines of the text writer here.
     """
     block = F.when(F.col("record_type") == "revisit", F.lit("")).otherwise(F.col("payload").cast("string"))
-    archive.select(F.concat("header", F.lit(CRLF * 2), block).alias("value")).write.option(
+    archive.select(F.concat("header", F.lit(CRLF * 2 + HTTP_HEADER), block).alias("value")).write.option(
         "lineSep", CRLF * 2).option("compression", compression).text(path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,9 +26,17 @@ from pyspark.sql.types import StringType
 
 from firmscope.llm.common import text_of
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+
+def _token(attributes: str) -> re.Pattern:
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
+        r"|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+        rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({attributes})>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+
+
+#: A piece of a page: with quoted attributes, which may hold ``>``, and for pages in which a quote never ends.
+TOKEN, LOOSE_TOKEN = _token(r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""), _token("[^>]*")
+TAG_START = re.compile("</?[a-zA-Z]|<[!?]")
 NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small "
@@ -38,12 +47,27 @@ CLOSES_ITSELF = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("t
                  "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 
 
+def page_tokens(page: str) -> Iterator[re.Match]:
+    """The pieces of a page in order, in time linear in its length: a tag that never ends is left out, as browsers do."""
+    closed = page.rfind(">") + 1
+    if unfinished := TAG_START.search(page, closed):
+        page = page[:unfinished.start()]
+    token, at = TOKEN, 0
+    while m := token.match(page, at):
+        if token is TOKEN and m[5] == "<" and TAG_START.match(page, at):
+            token = LOOSE_TOKEN  # a quote stays open to the end of the page: no later tag needs to look that far again
+            continue
+        yield m
+        at = m.end()
+
+
 def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     """The text of every leaf block with its features."""
     blocks: list[tuple[str, frozenset[str]]] = []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     held: list[str] = []
     linked = open_links = 0
+    is_open: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -56,14 +80,17 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
         linked = 0
 
     def close(names: Sequence[str], within: Sequence[str] = ()) -> None:
+        if not any(is_open[n] for n in names):
+            return
         for k in range(len(stack) - 1, 0, -1):
             if stack[k][0] in names:
+                is_open.subtract(n for n, _ in stack[k:])
                 del stack[k:]
                 return
             if stack[k][0] in within:
                 return
 
-    for m in TOKEN.finditer(page):
+    for m in page_tokens(page):
         raw, ending, name, attributes, text = m.groups()
         if text:
             held.append(text)
@@ -89,6 +116,7 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
                 for key, a, b, c in NAMES.findall(attributes):
                     around |= {f"name:{w.lower().removesuffix('s')}" for w in WORD.findall(a or b or c)}
                 stack.append((name, stack[-1][1] | around))
+                is_open[name] += 1
         elif raw:
             held.append("")
     end_block()
@@ -98,7 +126,8 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
 ARTICLES = ("<article>|</article>", "<main>|</main>", "<main><article>|</article></main>", '<div class="content">|</div>',
             '<div id="main-content">|</div>', '<div class="post entry">|</div>', '<div role="main">|</div>',
             '<section class="article body">|</section>', '<div id="story"><div class="text">|</div></div>')
-PARTS = ("<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><b>{}</b></p>", "<h2>{}</h2>", "<blockquote>{}</blockquote>",
+PARTS = ("<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><b>{}</b></p>", "<h2>{}</h2>", "<h3>{}</h3>", "<h3>{}</h3><p>{}</p>", "<h4>{}</h4>",
+         "<h5>{}</h5>", "<h6>{}</h6>", "<blockquote>{}</blockquote>",
          "<ul><li>{}</li><li>{}</li></ul>", "<pre>{}</pre>", "<table><tr><td>{}</td><td>{}</td></tr></table>",
          "<header><h1>{}</h1></header>", "<h1>{}</h1>", '<p>{} <a href="/x">{}</a></p>', "<div>{}</div>")
 OTHERS = (
@@ -126,7 +155,7 @@ def labelled_pages(n: int = 240, seed: int = 5) -> Iterator[list[tuple[frozenset
 
     for _ in range(n):
         start, end = r.choice(ARTICLES).split("|")
-        page = ["<html><head><title>other</title></head><body>"]
+        page = [r.choice(("<html><head><title>other</title></head><body>",) * 2 + ("<html><body>", ""))]
         page += [fill(r.choice(TOPS), "other")] * r.randint(0, 1) + [fill(f, "other") for f in r.sample(OTHERS, r.randint(0, 3))]
         page.append(start)
         for _ in range(r.randint(1, 9)):

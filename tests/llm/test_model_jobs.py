@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import re
 from collections import Counter
 
@@ -128,6 +129,35 @@ def test_main_text(field):
     assert field.main_text("") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    *[(f"<html><head><title>T</title></head><body><article><h1>Top</h1><h{k}>Part</h{k}><p>One two three.</p></article></body></html>",
+       "Top\nPart\nOne two three.") for k in range(2, 7)],
+    ("<article><p>Only.</p></article>", "Only."),
+    ("<html><body><article><h1>Top</h1><p>First.</p></article><footer>me</footer></body></html>", "Top\nFirst."),
+    ("<article><p>Before.</p><svg/><p>After.</p><svg><text>no</text></svg><p>Last.</p></article>", "Before.\nAfter.\nLast."),
+    ("<article><p title='a > b'>Quoted.</p><p>Next.</p><i title=\"open>word</i></article>", "Quoted.\nNext.\nword"),
+    ("<article><p>Text.</p></article><footer", "Text."),
+])
+def test_no_article_text_is_lost(field, page, text):
+    assert field.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<svg ", "<a '", '<p "x', "<div>", "</x><b", "<!-- ", "<p>a</div>"])
+def test_unclosed_markup_takes_linear_time(field, part):
+    started = time.process_time()
+    field.main_text("<article><p>Text.</p>" + part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - started < 20
+
+
+def test_page_texts_of_odd_rows(spark, corpus):
+    page = "<article><h3>Head</h3><p>One &amp; two</p></article>"
+    long_page = "<article>" + "<p>word word</p>" * 20_000 + "</article>"
+    rows = by_id(jobs.page_texts(spark, corpus(pages=[(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", page), (5, "v", long_page)])),
+                 "page_id")
+    assert [rows[k]["text"] for k in (1, 2, 3, 4)] == ["Head\nOne & two", "", "", "Head\nOne & two"]
+    assert rows[5]["n_chars"] == 20_000 * 10 - 1
+
+
 def test_blocks_of_held_out_pages(field):
     pairs = [(y, got) for page in labelled_pages(200, 77) for (_, y), got in zip(page, field.labels([f for f, _ in page]))]
     assert np.mean([y == got for y, got in pairs]) > 0.99

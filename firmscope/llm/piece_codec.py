@@ -29,7 +29,7 @@ from firmscope.llm.units import Ragged, UnitIds, ids_per_text, text_groups
 SPACE = "▁"
 PROBES = ("", " ", "a", "  two  words ", "line\nline", "▁x▁", "café \x00 \U0001f9ff")
 #: Characters of units whose ids a Python worker remembers, and pairs of pieces whose compatibility it remembers.
-KNOWN_CHARS, KNOWN_PAIRS = 1 << 22, 1 << 18
+KNOWN_CHARS, KNOWN_PAIRS = 1 << 23, 1 << 19
 
 
 def _one_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:

@@ -242,11 +242,9 @@ def score_companies(spark: SparkSession, data_dir: str, reg: Registry | None = N
                           f"{out}/company_name_score_csv", reg=reg)
 
 
-def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    reg = Registry(spark, data_dir, reuse_profiles=True)
-    scores = score_companies(spark, data_dir, reg)
-    features = reg.features.select(NAME, "district_class")
-    return scores.join(features, NAME).groupBy("district_class").agg(
+def summarise_scores(scores: DataFrame, features: DataFrame) -> DataFrame:
+    """Number of scored companies, and their mean, lowest and highest score, per coded district (null: none known)."""
+    return scores.join(features.select(NAME, "district_class"), NAME).groupBy("district_class").agg(
         F.count(F.lit(1)).alias("n_companies"),
         F.avg("company_score").alias("avg_score"),
         F.min("company_score").alias("min_score"),
@@ -254,6 +252,10 @@ def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_summary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = Registry(spark, data_dir, reuse_profiles=True)
+    return summarise_scores(score_companies(spark, data_dir, reg), reg.features)
+
 
 def score_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then score the master as a stream, each arriving batch on its own."""

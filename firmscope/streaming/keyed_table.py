@@ -1,9 +1,11 @@
-"""A keyed table that streaming micro-batches merge into, kept as versioned parquet snapshots.
+"""A keyed table that streaming micro-batches merge into, kept as the changed rows of each batch.
 
-Each merge writes a complete new snapshot under the next version number and then records it with its stream and
-batch in a small commit table. Readers take the newest committed version. A batch that is retried after a failure recomputes its
-snapshot from the newest version committed before it and overwrites its own folder, so retries and restarts
-neither lose nor double rows. Without a transactional table format this is the plain-parquet form of a MERGE.
+A merge writes only the rows it was given, under the next version number, and then records that number with its stream and
+batch in a small commit table. Readers take the row of the highest committed version per key. So a merge costs as much as its
+batch, however large the table is; reading costs as much as all changes so far, and a table that has seen many can be
+started afresh by merging what ``read`` returns into a new one.
+
+A batch that is retried after a failure overwrites its own folder, so retries and restarts neither lose nor double rows.
 """
 
 from __future__ import annotations
@@ -14,11 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 COMMIT_SCHEMA = "version bigint, writer string, batch_id bigint"
 
 
-class KeyedSnapshotTable:
+class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key_cols: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -28,33 +29,31 @@ class KeyedSnapshotTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def _latest_version(self, before: int | None = None) -> int | None:
+    def _latest_version(self) -> int | None:
         try:
-            commits = self.spark.read.parquet(self._commits)
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
         except AnalysisException:
             return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return commits.agg(F.max("version")).first()[0]
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (older than ``before`` when given), or None if there is none."""
-        version = self._latest_version(before)
-        if version is None:
+    def read(self) -> DataFrame | None:
+        """The newest committed row of every key, or None if nothing was ever merged."""
+        latest = self._latest_version()
+        if latest is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+        changes = self.spark.read.parquet(self.path).where(F.col("version") <= latest)
+        columns = [c for c in changes.columns if c != "version"]
+        newest = changes.groupBy(*self.key_cols).agg(
+            F.max_by(F.struct(*[c for c in columns if c not in self.key_cols]), "version").alias("_row"))
+        return newest.select(*[F.col(c) if c in self.key_cols else F.col(f"_row.{c}").alias(c) for c in columns])
 
     def merge(self, updates: DataFrame, batch_id: int, writer: str = "") -> None:
-        """Replace rows whose key occurs in ``updates`` with the update, keep the others, add new keys.
+        """Add ``updates``, which has one row per key: each replaces the stored row of its key, if there is one.
 
         ``writer`` names the stream, by its checkpoint folder: batch ids begin again at 0 in a new one.
         """
         version = self._version_of(writer, batch_id)
-        current = self.read(before=version)
-        merged = updates if current is None else current.join(updates, self.key_cols, "left_anti").unionByName(updates)
-        merged = merged.select(*updates.columns)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        updates.write.mode("overwrite").parquet(f"{self.path}/version={version}")
         commit = self.spark.createDataFrame([(version, writer, batch_id)], COMMIT_SCHEMA)
         commit.write.mode("append").parquet(self._commits)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firmscope import functions as fx
 from firmscope import presets
+from firmscope.operators.labels import parse_labels, rejected_labels
+from firmscope.sources.registry import read_label_text
 
 
 def apply(spark, values, fn, dtype="string"):
@@ -161,3 +163,13 @@ def test_corrected_preset_vectors(spark):
     foreign = "有限责任公司（法人独资）（外商投资企业投资）"
     assert apply(spark, [foreign], lambda c: fx.classify_company_type(c, rules["company_type"])) == [
         "外商投资企业_有限责任公司"]
+
+
+def test_label_file_gives_the_labels_of_its_lines(spark, tmp_path):
+    # Lines made up for this test.
+    lines = ["甲公司_1_得分85分", "乙公司_2_72.5_3", "", "丙公司_4", "丁 公司_5_ 无", " 戊公司_6_60 "]
+    (tmp_path / "labels.txt").write_text("\n".join(lines), encoding="utf-8")
+    read = read_label_text(spark, str(tmp_path / "labels.txt"))
+    assert sorted(r.line for r in read.collect()) == sorted(lines)
+    assert {tuple(r) for r in parse_labels(read).collect()} == {("甲公司", 85.0), ("乙公司", 72.0), (" 戊公司", 60.0)}
+    assert {r.line for r in rejected_labels(read).collect()} == {"", "丙公司_4", "丁 公司_5_ 无"}

@@ -111,3 +111,20 @@ def test_a_refreshed_table_equals_one_scored_anew(spark, small_dir, tmp_path):
     assert sorted(map(tuple, fresh.collect())) == sorted(map(tuple, scored(now).collect()))
     again = monitoring.refresh_scores(fresh, changed_rows(now.features, now.features), now.features, model)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_scores_are_summarised_per_district(spark):
+    rng = random.Random(11)
+    scores = [(f"n{i}", rng.uniform(20, 99)) for i in range(300)]
+    district = {f"n{i}": rng.choice([None, 1, 2, 2, 2]) for i in range(310)}
+    got = modelling.summarise_scores(
+        spark.createDataFrame(scores, "company_name string, company_score double"),
+        spark.createDataFrame(list(district.items()), "company_name string, district_class int")).collect()
+    groups = defaultdict(list)
+    for name, score in scores:
+        groups[district[name]].append(score)
+    assert len(got) == len(groups)
+    for r in got:
+        own = groups[r.district_class]
+        assert (r.n_companies, r.min_score, r.max_score) == (len(own), min(own), max(own))
+        assert r.avg_score == pytest.approx(sum(own) / len(own))

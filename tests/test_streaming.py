@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import duckdb
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from firmscope.model.training import BoostingParams
 from firmscope.operators.clean import prepare_rows
+from firmscope.operators.enrich import reduce_satellites
 from firmscope.plans import modelling, queries
 from firmscope.plans.reference_sql import order_by, ts
 from firmscope.specs import BUSINESS_CHANGES, REGISTRY
 from firmscope.streaming import jobs
-from firmscope.streaming.keyed_table import KeyedSnapshotTable
+from firmscope.streaming.keyed_table import KeyedTable
 from tests.conftest import rows_of_spark
 
 
@@ -97,6 +99,27 @@ def test_score_stream_matches_batch_scoring_and_restarts_cleanly(spark, small_di
     assert again.count() == streamed.count()
 
 
+def test_each_batch_is_scored_on_its_own_and_satellites_are_reduced_once(spark, small_dir, source, tmp_path, monkeypatch):
+    write_chunks(f"{small_dir}/company_registry.parquet", source, "company_registry", 2)
+    state = str(tmp_path / "state")
+    modelling.fit_and_save(spark, small_dir, state, BoostingParams(n_trees=2))
+    reductions = []
+    monkeypatch.setattr(jobs, "reduce_satellites", lambda raw: reductions.append(1) or reduce_satellites(raw))
+    out = str(tmp_path / "scores")
+    streamed = jobs.score_stream(spark, str(source), small_dir, state, out, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    by_batch = Counter(r["batch_id"] for r in streamed.collect())
+    assert len(by_batch) == 2 and len(reductions) == 1
+    for batch_id, part in enumerate(sorted(source.iterdir())):
+        alone = tmp_path / f"part{batch_id}"
+        alone.mkdir()
+        for table in os.listdir(small_dir):
+            if table != "company_registry.parquet":
+                (alone / table).symlink_to(os.path.join(small_dir, table))
+        pq.write_table(pq.read_table(part), alone / "company_registry.parquet")
+        expected = modelling.score_registry(spark, str(alone), state, f"{alone}/scores", f"{alone}/csv")
+        assert rows_of_spark(streamed.where(f"batch_id = {batch_id}").drop("batch_id")) == rows_of_spark(expected)
+
+
 def test_table_stored_as_a_folder_of_part_files(spark, small_dir, source, tmp_path):
     src = spark.read.parquet(f"{small_dir}/company_registry.parquet")
     src.repartition(3).write.parquet(str(source / "company_registry.parquet"))
@@ -110,7 +133,7 @@ def test_stream_without_files_is_an_error(spark, source):
 
 
 def test_keyed_table_goes_on_under_a_new_checkpoint(spark, tmp_path):
-    table = KeyedSnapshotTable(spark, str(tmp_path / "t"), ["k"])
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v int")
     table.merge(rows((1, 1), (2, 1)), 0, "first")
     table.merge(rows((2, 2)), 1, "first")
@@ -119,6 +142,22 @@ def test_keyed_table_goes_on_under_a_new_checkpoint(spark, tmp_path):
     assert {tuple(r) for r in table.read().collect()} == {(1, 1), (2, 2), (3, 4)}
 
 
+def test_a_merge_writes_only_the_changed_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    assert table.read() is None
+    schema = "k int, v string, w int"
+    table.merge(spark.createDataFrame([(i, "a", i) for i in range(50)] + [(None, "a", 0)], schema), 0)
+    table.merge(spark.createDataFrame([(7, None, 1), (None, "b", 2)], schema), 1)
+    assert spark.read.parquet(f"{table.path}/version=1").count() == 2
+    rows = {r["k"]: tuple(r)[1:] for r in table.read().collect()}
+    assert len(rows) == 51 and rows[7] == (None, 1) and rows[None] == ("b", 2) and rows[8] == ("a", 8)
+    # A version that was written but never committed is not read, and the next merge replaces it.
+    spark.createDataFrame([(8, "lost", 0)], schema).write.parquet(f"{table.path}/version=2")
+    assert table.read().where("v = 'lost'").isEmpty()
+    table.merge(spark.createDataFrame([(9, "c", 3)], schema), 2)
+    assert {r["k"] for r in table.read().where("v = 'c' or v = 'lost'").collect()} == {9}
+
+
 @pytest.mark.parametrize("query", ["dedup_master_stream", "event_counts_stream", "upsert_company_profiles"])
 def test_stream_queries_read_files_and_folders_alike(spark, small_dir, tmp_path, query):
     for name in ("company_registry", "business_changes"):

@@ -6,9 +6,10 @@ texts form classes. A signature comes from Poisson processes: each shingle has o
 is the same for two texts with a probability equal to their similarity. A text stops drawing points once they come
 later than every slot's earliest, so most shingles cost a single draw.
 
-Signatures are cut into bands, and texts that share a band are candidates. At similarity 0.8 a pair shares a band with a
+Signatures are cut into bands, and texts that share a band are candidates, as are all that share one with the same smallest
+text. At similarity 0.8 a pair shares a band with a
 probability above 0.9999, and eight of them on average. Candidates are compared on their whole multisets: in
-small bands pair by pair, in larger ones block by block, as products of matrices, of which only links leave the task.
+small groups pair by pair, in larger ones block by block, as products of matrices, of which only links leave the task.
 Bands of over ``DENSE_BAND`` texts are first split, without losing a link:
 
 - A centre is formed from the shingles that most texts of the band have. Each text is described by how it differs from it.
@@ -16,6 +17,8 @@ Bands of over ``DENSE_BAND`` texts are first split, without losing a link:
   with the text nearest to the centre are linked to it, and so with each other.
 - Two texts of any other link must share differences, and enough of them that one is among the first of both in a common
   order. They meet under that difference, in groups that are split in the same way until none is so large.
+- A split must halve the number of pairs within groups. Where texts differ too much from their centre for that, the whole
+  group is compared in blocks instead. So the number of splits grows only with the logarithm of a band's size.
 
 Defined results: a null text is the empty text. Texts of the same words are copies whatever their spacing; a text of
 fewer than five words is one shingle, so only copies of it match, and texts without words are copies of each other. The
@@ -35,6 +38,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from firmscope.llm.common import row_key, stored, text_of, words_of
 from firmscope.operators.graph import connected_components
+from firmscope.operators.skew import join_values
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -248,7 +252,7 @@ def _centres(described: DataFrame, turn: int) -> DataFrame:
 
 
 def _nearest_links(large: DataFrame, texts: DataFrame, path: str, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Links of the texts near their group's centre, and ``(key, node, anchor)`` under which other links must meet.
+    """Links of the texts near their group's centre, and ``(group, key, node, anchor)``: the ``key`` under which other links must meet.
 
     With ``t`` for the similarity and ``q = t / (1 + t)``, texts x and y are linked if they share ``q * (|x| + |y|)``
     elements. They share the centre less what either lacks, and the differences they have in common. So a text's
@@ -276,37 +280,45 @@ def _nearest_links(large: DataFrame, texts: DataFrame, path: str, turn: int) ->
     links = _pairs(placed.where("near and node != nearest.node"), "node", "nearest.node")
     anchor = F.when(F.col("near"), F.col("nearest.node")).otherwise(F.col("anchor")).alias("anchor")
     return links, placed.select(F.col("key").alias("group"), "node", anchor, F.explode("first").alias("element")).select(
-        F.xxhash64("group", "element").alias("key"), "node", "anchor")
+        "group", F.xxhash64("group", "element").alias("key"), "node", "anchor")
 
 
 def _with_company(entries: DataFrame) -> DataFrame:
-    """``(key, node, anchor, n)`` of the groups whose texts are not all linked to one anchor already."""
+    """The entries of the groups whose texts are not all linked to one anchor already, with the size ``n`` of each group."""
     groups = entries.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("anchor").alias("low"), F.max("anchor").alias("high"))
     return entries.join(groups.where("low != high").select("key", "n"), "key")
 
 
+def _not_halved(large: DataFrame, split: DataFrame) -> DataFrame:
+    """The ``key`` of every large group whose parts together have more than half of its pairs."""
+    # Every entry counts the members of its part, so their sum is the number of ordered pairs.
+    pairs = split.groupBy(F.col("group").alias("key")).agg(F.sum(F.col("n").cast("double")).alias("pairs"))
+    sizes = large.groupBy("key").agg(F.max("n").cast("double").alias("size"))
+    return pairs.join(sizes, "key").where("2 * pairs > size * size").select("key")
+
+
 def _links(shared: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """Links ``(u, v)`` that join all similar texts, from ``shared``: ``(key, node, n, leader)`` of bands with company."""
-    own = F.col("node").alias("anchor")
-    # Large bands with the same smallest member hold much the same texts, so they are searched as one group.
-    merged = shared.where(F.col("n") > SMALL_BAND).select(F.xxhash64("leader").alias("key"), "node", own).distinct()
-    groups = stored(shared.where(F.col("n") <= SMALL_BAND).select("key", "node", own, "n").unionByName(
-        _with_company(merged)), f"{path}/groups-0")
+    """Links ``(u, v)`` that join all similar texts, from ``shared``: ``(node, leader)`` of bands with company."""
+    # Bands with the same smallest member hold much the same texts, so they are searched as one group.
+    entries = shared.select(F.xxhash64("leader").alias("key"), "node", F.col("node").alias("anchor")).distinct()
+    groups = stored(_with_company(entries), f"{path}/groups-0")
     links = None
     for turn in itertools.count():
         small = groups.where(F.col("n") <= SMALL_BAND)
         both = small.alias("x").join(small.alias("y"), "key").where("x.node < y.node and x.anchor != y.anchor")
         found = _similar(_pairs(both, "x.node", "y.node"), texts)
-        dense = groups.where(F.col("n").between(SMALL_BAND + 1, DENSE_BAND))
-        found = found.unionByName(_dense_links(dense, texts))
-        large = groups.where(F.col("n") > DENSE_BAND)
+        dense = groups.where(F.col("n").between(SMALL_BAND + 1, DENSE_BAND)).select("key", "node", "n")
+        large = groups.where(F.col("n") > DENSE_BAND).select("key", "node", "anchor", "n")
         last = large.isEmpty()
         if not last:
             near, entries = _nearest_links(large, texts, path, turn)
+            split = stored(_with_company(entries), f"{path}/split-{turn}")
+            whole = stored(_not_halved(large, split), f"{path}/whole-{turn}")
+            dense = dense.unionByName(large.join(whole, "key", "left_semi").select("key", "node", "n"))
+            groups = split.join(whole.select(F.col("key").alias("group")), "group", "left_anti")
             found = found.unionByName(near)
-            groups = stored(_with_company(entries), f"{path}/groups-{turn + 1}")
-        found = stored(found, f"{path}/links-{turn}")
+        found = stored(found.unionByName(_dense_links(dense, texts)), f"{path}/links-{turn}")
         links = found if links is None else links.unionByName(found)
         if last:
             return links
@@ -341,16 +353,20 @@ def near_duplicate_classes(
         f"{path}/candidate-texts")
 
     classes = connected_components(_links(shared, texts, path))
-    members = signed.select("id", "node").join(classes, "node", "left").select(
-        "id", "node", F.coalesce("component", "node").alias("component"))
-    members = stored(members, f"{path}/members")
-    sizes = stored(
-        members.groupBy("component").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")),
-        f"{path}/classes")
-    same_id = Window.partitionBy("component", "id").orderBy("node")
-    return members.join(sizes, "component").select(
-        F.col("id").alias(id_col), "node", "class_id", "class_size",
-        (F.col("id").eqNullSafe(F.col("class_id")) & (F.row_number().over(same_id) == 1)).alias("kept"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "node")).alias("first")
+    # Rows that repeat both id and text travel as one.
+    members = stored(signed.groupBy("node", "id").agg(F.count(F.lit(1)).alias("rows")), f"{path}/members")
+    nodes = members.groupBy("node").agg(first, F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("size"))
+    nodes = stored(nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")), f"{path}/nodes")
+    sizes = nodes.groupBy("component").agg(
+        F.min("first").alias("first"), F.sum("rows").alias("class_size"), F.count(F.lit(1)).alias("texts"))
+    n_members, n_nodes = members.count(), nodes.count()
+    found = join_values(nodes.select("node", "component", "size"), stored(sizes, f"{path}/classes"), ["component"], "texts", n_nodes)
+    found = stored(found.select("node", "first", "class_size", "size"), f"{path}/class-of-text")
+    rows = join_values(members, found, ["node"], "size", n_members)
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "rows"))).select(
+        F.col("id").alias(id_col), "node", F.col("first.id").alias("class_id"), "class_size",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("node") == F.col("first.node")) & (F.col("copy") == 1)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -59,6 +59,35 @@ def test_decoding_any_ids():
         assert codec.decode(ids) == library.decode(ids)
 
 
+def test_large_groups_compared_as_a_whole(spark, passages, monkeypatch, tmp_path):
+    """A group that splitting does not help is compared in blocks: the search ends at once and finds the same classes."""
+    r, texts = random.Random(4), []
+    for family in range(2):
+        base = passages(70 + family, 60).split()
+        for _ in range(40):
+            at = r.randrange(60)
+            texts.append(" ".join(base[:at] + [f"edit{r.randrange(9)}"] + base[at + 1:]))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0]), (None, texts[0]), (0, texts[1])],
+                                 "doc_id bigint, text string")
+    monkeypatch.setattr(near_dedup, "_not_halved", lambda large, split: large.select("key").distinct())
+    classes = {}
+    for band in (8192, 17):
+        monkeypatch.setattr(near_dedup, "DENSE_BAND", band)
+        rows = near_dedup.near_duplicate_classes(docs, str(tmp_path / f"near{band}")).collect()
+        assert len(rows) == len(texts) + 3
+        assert sum(x["kept"] for x in rows) == len({x["class_id"] for x in rows})
+        classes[band] = sorted((str(x["doc_id"]), x["class_id"], x["class_size"]) for x in rows)
+    assert classes[17] == classes[8192]
+    assert (tmp_path / "near17" / "links-1").exists() and not (tmp_path / "near17" / "links-2").exists()
+
+
+def test_splits_that_leave_over_half_of_the_pairs(spark):
+    large = spark.createDataFrame([(k, 10) for k in (1, 2, 3) for _ in range(10)], "key int, n int")
+    parts = {1: [8], 2: [5, 5], 3: [4, 4, 4, 4]}  # 64, 50 and 64 of 100 pairs
+    split = spark.createDataFrame([(g, n) for g, sizes in parts.items() for n in sizes for _ in range(n)], "`group` int, n int")
+    assert {r["key"] for r in near_dedup._not_halved(large, split).collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("dense_band, block", [(8192, 512), (60, 16), (17, 16)])
 def test_near_duplicates_equal_brute_force(spark, corpus, passages, monkeypatch, dense_band, block):
     """Large bands are compared in blocks, or first split; the classes are the same."""

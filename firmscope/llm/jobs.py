@@ -65,14 +65,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archive back, and report each record with its payload's size and digest."""
+    """Archive every page, write the archive as WARC files, and report each record of these with its payload's size and digest."""
     pages = read_table(spark, data_dir, "pages")
     path = scratch_path(spark, "page-archive")
     content_archive.write_archive(
         pages.select(F.col("page_id").alias("id"), "url", F.encode("html", "UTF-8").alias("payload")), path)
-    return content_archive.read_archive(spark, path).select(
+    content_archive.export_warc(content_archive.read_archive(spark, path), f"{path}/warc")
+    # Payloads are measured where they are stored, so that only sizes and digests travel to the revisits.
+    records = content_archive.read_warc(spark, f"{path}/warc").select(
         F.col("id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to", "digest")
+    records = stored(records, f"{path}/measured")
+    return content_archive.from_responses(records, ["payload_bytes", "payload_digest"]).drop("digest")
 
 
 def tokenizer_file(name: str) -> str:

@@ -63,7 +63,8 @@ def write_archive(records: DataFrame, path: str) -> None:
     rows = records.select("id", "url", date.alias("date"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     # Grouping by the bytes too keeps apart two payloads that would share a digest; reading then reports them.
-    rows.groupBy("digest", "payload").agg(F.min("id").alias("first_id")).write.parquet(f"{path}/payloads")
+    rows.groupBy("digest", "payload").agg(F.min("id").alias("first_id")).write.option(
+        "compression", "zstd").parquet(f"{path}/payloads")
     firsts = records.sparkSession.read.parquet(f"{path}/payloads").select("digest", "first_id")
     repeats = (F.col("payload_bytes") >= REVISIT_BYTES) & ~F.col("id").eqNullSafe(F.col("first_id"))
     typed = (

@@ -29,7 +29,7 @@ from firmscope.llm.units import Ragged, UnitIds, ids_per_text, text_groups
 SPACE = "▁"
 PROBES = ("", " ", "a", "  two  words ", "line\nline", "▁x▁", "café \x00 \U0001f9ff")
 #: Characters of units whose ids a Python worker remembers, and pairs of pieces whose compatibility it remembers.
-KNOWN_CHARS, KNOWN_PAIRS = 1 << 23, 1 << 19
+KNOWN_CHARS, KNOWN_PAIRS = 1 << 21, 1 << 18
 
 
 def _one_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -75,12 +75,13 @@ class PieceCodec:
             self.automaton.add_word(p, p)
         self.automaton.make_automaton()
         # No piece reaches over a space that follows another character; if none has a line break, none crosses one.
+        # Units keep plain spaces: Python stores a string with one ``SPACE`` in two bytes a character.
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             self.units = re.compile(".+", re.DOTALL)
         elif any("\n" in p for p in self.ids):
-            self.units = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+            self.units = re.compile(" +[^ ]*|[^ ]+")
         else:
-            self.units = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
+            self.units = re.compile(" +[^ \n]*|\n|[^ \n]+")
         self.bytes = Ragged.of_bytes([
             bytes([self.byte_ids.index(i)]) if k == "byte" else b"" if k == "control" else
             " ⁇ ".encode() if k == "unknown" else p.replace(SPACE, " ").encode()
@@ -122,13 +123,13 @@ class PieceCodec:
         return found[::-1]
 
     def _encode_units(self, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._encode_unit(u), np.int32) for u in units]
+        ids = [np.array(self._encode_unit(u.replace(" ", SPACE)), np.int32) for u in units]
         return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
 
     def encode_all(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end."""
         return self.known.of_texts(
-            self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts)
+            self.units.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts)
 
     def encode(self, text: str) -> list[int]:
         """The ids of the text, without begin or end marks."""

@@ -40,7 +40,7 @@ class Numbering(dict):
 
 
 class UnitIds:
-    """The ids of every unit met so far, forgotten once they hold more than ``limit`` characters.
+    """The ids of the units met so far. Once these hold more than ``limit`` characters, the rarely used ones are forgotten.
 
     ``encode`` takes new units and returns their ids one after another, and the number of ids of each. ``fixed`` are units
     with one id that is known beforehand.
@@ -49,18 +49,28 @@ class UnitIds:
     def __init__(self, encode: Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]], limit: int,
                  fixed: Mapping[str, int] = {}):
         self.encode, self.limit, self.fixed = encode, limit, dict(fixed)
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers, self.chars = Numbering(), 0
         for unit in self.fixed:
             self.numbers[unit]
         self.ids = Ragged(np.array(list(self.fixed.values()), np.int32), np.ones(len(self.fixed), np.int64))
+        self.uses = np.zeros(len(self.fixed), np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the fixed units, and of the others the most used ones that hold a quarter of ``limit`` together."""
+        units, n_fixed = list(self.numbers), len(self.fixed)
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        by_use = np.argsort(-self.uses[n_fixed:], kind="stable") + n_fixed
+        often = by_use[np.cumsum(sizes[by_use]) <= self.limit // 4]
+        kept = np.concatenate([np.arange(n_fixed), often])
+        self.ids = Ragged(self.ids.take(kept)[0], self.ids.lengths[kept])
+        self.numbers, self.chars, self.uses = Numbering(), int(sizes[often].sum()), self.uses[kept] // 2
+        for k in kept.tolist():
+            self.numbers[units[k]]
 
     def of_texts(self, texts: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as their units, one after another, and where each text's ids end."""
         if self.chars > self.limit:
-            self._forget()
+            self._forget_rare()
         known, numbers, counts = len(self.numbers), [], []
         for units in texts:
             numbers += map(self.numbers.__getitem__, units)
@@ -70,7 +80,11 @@ class UnitIds:
             self.chars += sum(map(len, new))
             ids, lengths = self.encode(new)
             self.ids = Ragged(np.concatenate([self.ids.flat, ids]), np.concatenate([self.ids.lengths, lengths]))
-        ids, ends = self.ids.take(np.array(numbers, np.int64))
+        used = np.array(numbers, np.int64)
+        counted = np.bincount(used, minlength=len(self.numbers))
+        counted[:len(self.uses)] += self.uses
+        self.uses = counted
+        ids, ends = self.ids.take(used)
         return ids, np.append(0, ends)[np.cumsum(counts, dtype=np.int64)]
 
 

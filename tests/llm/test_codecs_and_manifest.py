@@ -139,3 +139,18 @@ def test_manifest_of_repeated_rows_and_of_none(spark, corpus, tmp_path):
     assert found.count() == 21
     assert found.where(manifest.folded(F.col("node"), F.col("proof")) != root).isEmpty()
     assert jobs.tamper_check(spark, corpus()).isEmpty()
+
+
+def test_units_in_frequent_use_stay_known():
+    asked = []
+
+    def encode(new):
+        asked.extend(new)
+        return np.array([len(u) for u in new], np.int32), np.ones(len(new), np.int64)
+
+    known = units.UnitIds(encode, 400, {"<end>": 7})
+    for k in range(200):
+        ids, ends = known.of_texts([["often", "word", f"rare{k}"], ["often", "<end>"]])
+        assert (ids.tolist(), ends.tolist()) == ([5, 4, len(f"rare{k}"), 5, 7], [3, 5])
+        assert known.chars < 420
+    assert asked.count("often") == asked.count("word") == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import defaultdict
 from dataclasses import replace
 
@@ -101,6 +102,19 @@ def test_the_best_settings_are_saved_for_scoring(spark, small_dir, sf_dir, tmp_p
     assert scores.where("company_score IS NULL").isEmpty()
 
 
+def test_settings_are_compared_side_by_side(spark, sf_dir, tmp_path, monkeypatch):
+    both, inner = threading.Barrier(2, timeout=60), monitoring.predict_folds
+
+    def together(*args):
+        both.wait()  # fails unless a second setting starts before the first has ended
+        return inner(*args)
+
+    monkeypatch.setattr(monitoring, "predict_folds", together)
+    few = BoostingParams(n_trees=1)
+    found = monitoring.search_settings(Registry(spark, sf_dir), str(tmp_path / "s"), [few, replace(few, max_depth=2)], folds=2)
+    assert [r.tree_depth for r in found.collect()] == [3, 2]
+
+
 def test_a_refreshed_table_equals_one_scored_anew(spark, small_dir, tmp_path):
     now, then = Registry(spark, small_dir), Registry(spark, small_dir, before=monitoring.CUTOFF)
     model = modelling.fit_and_save(spark, small_dir, str(tmp_path / "s"), BoostingParams(n_trees=4), now).model

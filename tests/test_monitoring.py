@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.model.persist import load_state
-from firmscope.model.training import BoostingParams, fit_model, predict, score_effects
+from firmscope.model.training import BoostingParams, fit_model, predict, right_sized, score_effects
 from firmscope.operators.changes import changed_rows
 from firmscope.operators.features import FEATURES
 from firmscope.operators.peers import distribution_distances, rank_among_peers
@@ -115,6 +115,11 @@ def test_settings_are_compared_side_by_side(spark, sf_dir, tmp_path, monkeypatch
     assert [r.tree_depth for r in found.collect()] == [3, 2]
 
 
+def test_larger_training_sets_use_several_tasks(spark):
+    assert right_sized(spark.range(10), 150_000).rdd.getNumPartitions() == 6
+    assert right_sized(spark.range(10), 1_000).rdd.getNumPartitions() == 1
+
+
 def test_a_refreshed_table_equals_one_scored_anew(spark, small_dir, tmp_path):
     now, then = Registry(spark, small_dir), Registry(spark, small_dir, before=monitoring.CUTOFF)
     model = modelling.fit_and_save(spark, small_dir, str(tmp_path / "s"), BoostingParams(n_trees=4), now).model

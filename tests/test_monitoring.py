@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.model.persist import load_state
-from firmscope.model.training import BoostingParams, fit_model, predict, right_sized, score_effects
+from firmscope.model.training import BoostingParams, fit_model, model_input, predict, right_sized, score_effects
 from firmscope.operators.changes import changed_rows
 from firmscope.operators.features import FEATURES
 from firmscope.operators.peers import distribution_distances, rank_among_peers
@@ -120,6 +120,14 @@ def test_larger_training_sets_use_several_tasks(spark):
     assert right_sized(spark.range(10), 1_000).rdd.getNumPartitions() == 1
 
 
+def test_trees_get_dense_rows_with_the_values_of_the_assembler(spark, labelled):
+    model, _ = fit_model(labelled, BoostingParams(n_trees=1))
+    rows = model_input(model, labelled).select("chanle_id", F.col("_features").alias("v")).collect()
+    assert {type(r.v).__name__ for r in rows} == {"DenseVector"}
+    assembled = model.transform(labelled).select("chanle_id", F.col("_features").alias("v")).collect()
+    assert sorted((r.chanle_id, *r.v.toArray()) for r in rows) == sorted((r.chanle_id, *r.v.toArray()) for r in assembled)
+
+
 def test_a_refreshed_table_equals_one_scored_anew(spark, small_dir, tmp_path):
     now, then = Registry(spark, small_dir), Registry(spark, small_dir, before=monitoring.CUTOFF)
     model = modelling.fit_and_save(spark, small_dir, str(tmp_path / "s"), BoostingParams(n_trees=4), now).model

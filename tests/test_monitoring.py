@@ -115,11 +115,6 @@ def test_settings_are_compared_side_by_side(spark, sf_dir, tmp_path, monkeypatch
     assert [r.tree_depth for r in found.collect()] == [3, 2]
 
 
-def test_larger_training_sets_use_several_tasks(spark):
-    assert right_sized(spark.range(10), 150_000).rdd.getNumPartitions() == 6
-    assert right_sized(spark.range(10), 1_000).rdd.getNumPartitions() == 1
-
-
 def test_trees_get_dense_rows_with_the_values_of_the_assembler(spark, labelled):
     model, _ = fit_model(labelled, BoostingParams(n_trees=1))
     rows = model_input(model, labelled).select("chanle_id", F.col("_features").alias("v")).collect()
@@ -128,6 +123,18 @@ def test_trees_get_dense_rows_with_the_values_of_the_assembler(spark, labelled):
     assert sorted((r.chanle_id, *r.v.toArray()) for r in rows) == sorted((r.chanle_id, *r.v.toArray()) for r in assembled)
 
 
+def test_larger_training_sets_use_several_tasks(spark):
+    assert right_sized(spark.range(10), 150_000).rdd.getNumPartitions() == 6
+    assert right_sized(spark.range(10), 1_000).rdd.getNumPartitions() == 1
+
+
+def test_satellites_reduced_once_fold_to_both_states(spark, small_dir):
+    then, now = monitoring.then_and_now(spark, small_dir, monitoring.CUTOFF)
+    assert then.satellites_dir == now.satellites_dir is not None
+    for shared, alone in ((then, Registry(spark, small_dir, before=monitoring.CUTOFF)), (now, Registry(spark, small_dir))):
+        assert sorted(map(str, shared.profiles.collect())) == sorted(map(str, alone.profiles.collect()))
+
+
 def test_a_refreshed_table_equals_one_scored_anew(spark, small_dir, tmp_path):
     now, then = Registry(spark, small_dir), Registry(spark, small_dir, before=monitoring.CUTOFF)
     model = modelling.fit_and_save(spark, small_dir, str(tmp_path / "s"), BoostingParams(n_trees=4), now).model

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.model.training import BoostingParams
+from firmscope.operators import enrich
 from firmscope.operators.clean import prepare_rows
 from firmscope.operators.enrich import reduce_satellites
 from firmscope.plans import modelling, queries
 from firmscope.plans.reference_sql import order_by, ts
-from firmscope.specs import BUSINESS_CHANGES, REGISTRY
+from firmscope.specs import BUSINESS_CHANGES, EVENTS, REGISTRY
 from firmscope.streaming import jobs
 from firmscope.streaming.keyed_table import KeyedTable
 from tests.conftest import rows_of_spark
@@ -171,3 +173,12 @@ def test_a_folder_that_only_matches_by_name_is_no_source(spark, source):
     (source / "company_registry.parquet").mkdir()
     with pytest.raises(FileNotFoundError):
         jobs.read_stream(spark, str(source), REGISTRY, "company_registry.parquet")
+
+
+def test_training_and_streamed_scoring_share_one_reduction_of_the_satellites(spark, small_dir, monkeypatch):
+    reduced, totals, fit = [], enrich.event_totals, modelling.fit_and_save
+    monkeypatch.setattr(enrich, "event_totals", lambda raw, spec, *a: reduced.append(spec.name) or totals(raw, spec, *a))
+    monkeypatch.setattr(modelling, "fit_and_save", partial(fit, params=BoostingParams(n_trees=1)))
+    scores = modelling.score_companies_stream(spark, small_dir)
+    assert sorted(reduced) == sorted(s.name for s in EVENTS)
+    assert scores.count() == queries.clean_master_records(spark, small_dir).count()
